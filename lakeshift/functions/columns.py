@@ -133,6 +133,11 @@ def hour_band(minutes: str | Column) -> Column:
     return F.when(m >= 0, F.floor(m / 60)).otherwise(-F.floor(-m / 60)).cast("bigint")
 
 
+def ts_literal(value: datetime) -> Column:
+    """A TIMESTAMP literal read in the session time zone (independent of the Python process zone)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+
+
 def ntz(value: datetime) -> Column:
     """A zone-less timestamp literal, for comparisons with TIMESTAMP_NTZ columns."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

@@ -20,6 +20,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshift.functions.columns import ts_literal
 from lakeshift.storage import table_exists
 
 VERSION_COLUMNS = ("version", "committed_at", "operation")
@@ -63,15 +64,17 @@ def commit(
     stamped = rows.select(
         "*",
         F.lit(version).cast("bigint").alias("version"),
-        F.lit(committed_at).cast("timestamp").alias("committed_at"),
+        ts_literal(committed_at).alias("committed_at"),
         F.lit(operation).alias("operation"),
     )
     stamped.write.mode("append").partitionBy("version").parquet(_data(root))
     written = spark.read.parquet(f"{_data(root)}/version={version}").count()
-    spark.createDataFrame(
-        [(version, committed_at, operation, written)],
-        "version bigint, committed_at timestamp, operation string, row_count bigint",
-    ).coalesce(1).write.mode("append").parquet(_log(root))
+    spark.range(1).select(
+        F.lit(version).cast("bigint").alias("version"),
+        ts_literal(committed_at).alias("committed_at"),
+        F.lit(operation).alias("operation"),
+        F.lit(written).cast("bigint").alias("row_count"),
+    ).write.mode("append").parquet(_log(root))
     return version
 
 
@@ -90,7 +93,7 @@ def as_of_version(spark: SparkSession, root: str, version: int, keep_version_col
 
 def version_at(spark: SparkSession, root: str, at: datetime) -> int:
     """The highest version committed at or before ``at``; earlier raises."""
-    row = history(spark, root).filter(F.col("committed_at") <= F.lit(at).cast("timestamp")).agg(F.max("version")).first()
+    row = history(spark, root).filter(F.col("committed_at") <= ts_literal(at)).agg(F.max("version")).first()
     if row is None or row[0] is None:
         raise UnknownVersionError(f"no version was committed at or before {at}")
     return int(row[0])
@@ -123,7 +126,7 @@ def vacuum(
     cutoff = as_of - timedelta(hours=retain_hours)
     log = history(spark, root)
     last = log.agg(F.max("version")).first()[0]
-    kept_log = log.filter((F.col("committed_at") >= F.lit(cutoff).cast("timestamp")) | (F.col("version") == last))
+    kept_log = log.filter((F.col("committed_at") >= ts_literal(cutoff)) | (F.col("version") == last))
     kept_versions = kept_log.select("version")
     data = _all_rows(spark, root).join(kept_versions, "version", "left_semi")
     data.select(*[c for c in data.columns if c != "version"], "version").write.mode("overwrite").partitionBy(

@@ -26,7 +26,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.functions.columns import full_name
+from lakeshift.functions.columns import full_name, ts_literal
 from lakeshift.operators.changes import dedup_by_key, upsert_into, write_partitions
 from lakeshift.operators.relational import bounded_broadcast, join_kind, rank_within
 from lakeshift.storage import Layers, raw_table, table_exists
@@ -78,7 +78,7 @@ DEFAULT_FILE_DATE = "2021-03-21"
 
 def clock_column(clock: datetime | None) -> Column:
     """The run clock: a fixed instant when given (tests, replays), else now."""
-    return F.lit(clock).cast("timestamp") if clock is not None else F.current_timestamp()
+    return ts_literal(clock) if clock is not None else F.current_timestamp()
 
 
 def add_lineage(df: DataFrame, data_source: str, file_date: str, clock: datetime | None) -> DataFrame:
