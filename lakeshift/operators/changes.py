@@ -239,7 +239,7 @@ def upsert_into(
         new = merge_audited(target, source, keys, **merge_args)
     else:
         raise ValueError(f"unknown change {change!r}")
-    stage = f"{staging.rstrip('/')}/{uuid.uuid4().hex}" if staging else staging_path(spark, target_path)
+    stage = f"{staging.rstrip('/')}/{uuid.uuid4().hex}" if staging else staging_path(spark)
     write_partitions(new, stage, partition_by)
     staged = spark.read.schema(new.schema).parquet(stage).select(*new.columns)
     if partition_by:

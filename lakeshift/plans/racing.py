@@ -567,3 +567,34 @@ def table_row_counts(spark: SparkSession, layers: Layers, tables: list[str], lay
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------ audited daily merges
+
+MERGE_TARGET_COLUMNS = ["driverId", "dob", "forename", "surname", "createdDate", "updatedDate"]
+
+
+def merge_daily_extracts(
+    spark: SparkSession, days: list[DataFrame], target_path: str, run_dates: list | None = None
+) -> DataFrame:
+    """Merge daily driver extracts, in order, into an audited table keyed on driverId.
+
+    A match overwrites dob, forename and surname and sets updatedDate to the
+    run's date; a new id is inserted with createdDate = run date. The target
+    is created on the first run. ``run_dates`` defaults to today for every run.
+    """
+    for i, day in enumerate(days):
+        run_date = F.lit(run_dates[i]).cast("date") if run_dates else F.current_date()
+        upsert_into(
+            spark,
+            day.select("driverId", "dob", "forename", "surname"),
+            target_path,
+            ["driverId"],
+            change="audited",
+            update_columns=["dob", "forename", "surname"],
+            clock=run_date,
+            created_col="createdDate",
+            updated_col="updatedDate",
+            audit_type="date",
+        )
+    return spark.read.parquet(target_path).select(*MERGE_TARGET_COLUMNS)

@@ -28,6 +28,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.ui.enabled": "false",
+    # Listing a table with many partition folders runs as a Spark job; one
+    # task per folder (the default allows 10,000) costs more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

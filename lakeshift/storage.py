@@ -18,9 +18,13 @@ from lakeshift.session import shared_root
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when a completed write has left its success marker at ``path``.
+
+    Checking the marker touches one file, where reading the table would list
+    every partition folder and read footers to infer a schema.
+    """
     try:
-        spark.read.parquet(path).schema
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
         return True
     except AnalysisException:
         return False
@@ -43,10 +47,8 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/lakeshift/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def staging_path(spark: SparkSession, near: str | None = None) -> str:
-    """A fresh staging location; beside ``near`` when given, else in the scratch root."""
-    if near:
-        return f"{near.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+def staging_path(spark: SparkSession) -> str:
+    """A fresh staging location in the shared scratch root (never inside a target table)."""
     return f"{shared_root(spark)}/lakeshift/_staging/{uuid.uuid4().hex}"
 
 
