@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.storage import staging_path, table_exists
+from lakeshift.storage import staging_path, try_read
 
 
 class DuplicateKeyError(ValueError):
@@ -219,12 +219,12 @@ def upsert_into(
     if not set(partition_by) <= set(keys) and change != "audited":
         raise ValueError("partition columns must be part of the merge key")
     assert_unique(source, keys)
-    if not table_exists(spark, target_path):
+    target = try_read(spark, target_path)
+    if target is None:
         if change == "audited":
             source = merge_audited(_empty_like(source, merge_args, audit_type), source, keys, **merge_args)
         write_partitions(source, target_path, partition_by)
         return
-    target = spark.read.parquet(target_path)
     if partition_by:
         touched = source.select(*partition_by).distinct()
         target = target.join(touched, partition_by, "left_semi")

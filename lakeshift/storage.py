@@ -17,17 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshift.session import shared_root
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed write has left its success marker at ``path``.
+def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none yet.
 
-    Checking the marker touches one file, where reading the table would list
-    every partition folder and read footers to infer a schema.
+    One listing serves both the existence check and the read that follows.
     """
     try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-        return True
+        return spark.read.parquet(path)
     except AnalysisException:
-        return False
+        return None
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
+    return try_read(spark, path) is not None
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
