@@ -179,6 +179,37 @@ def close_latest_open(
 
 # ---------------------------------------------------------------- table I/O
 
+# Up to this many touched partitions are pruned by a literal list (read at
+# planning time); beyond it the target is restricted by a semi-join instead.
+MAX_PRUNED_PARTITIONS = 10_000
+
+
+def bounded_values(df: DataFrame, columns: Sequence[str], limit: int = MAX_PRUNED_PARTITIONS) -> list[tuple] | None:
+    """The distinct values of ``columns`` in ``df``, or None when there are more than ``limit``.
+
+    Fetches at most ``limit + 1`` rows of an aggregated frame.
+    """
+    rows = df.select(*columns).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [tuple(r) for r in rows]
+
+
+def values_filter(columns: Sequence[str], values: Sequence[tuple]) -> Column:
+    """A predicate true for rows whose ``columns`` equal one of ``values``."""
+    if len(columns) == 1:
+        return F.col(columns[0]).isin([v[0] for v in values])
+    cond = F.lit(False)
+    for v in values:
+        cond = cond | reduce(lambda a, b: a & b, [F.col(c) == x for c, x in zip(columns, v)])
+    return cond
+
+
+def restrict_to(df: DataFrame, columns: Sequence[str], values: list[tuple] | None, keys: DataFrame) -> DataFrame:
+    """``df`` restricted to the given partition values (pruned), or by semi-join to ``keys``."""
+    if values is not None:
+        return df.filter(values_filter(columns, values))
+    return df.join(keys.select(*columns).distinct(), list(columns), "left_semi")
+
+
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | None, mode: str = "overwrite") -> None:
     """Write ``df``; with partitions and overwrite, replace only those present.
@@ -204,7 +235,7 @@ def upsert_into(
     change: str = "upsert",
     staging: str | None = None,
     **merge_args,
-) -> None:
+) -> list[tuple] | None:
     """Merge ``source`` into the table at ``target_path``; create it on first load.
 
     Only the partitions that ``source`` touches are read, recomputed, staged
@@ -212,22 +243,23 @@ def upsert_into(
     ``upsert`` (replace matches, insert the rest), ``insert_only`` or
     ``audited`` (see ``merge_audited``; pass its arguments as keywords).
     ``staging`` is a folder under which a fresh sub-folder receives the
-    recomputed partitions before they replace the target's.
+    recomputed partitions before they replace the target's. Returns the
+    touched partition values (None when unpartitioned or beyond the bound).
     """
     partition_by = list(partition_by or [])
     audit_type = merge_args.pop("audit_type", "timestamp")
     if not set(partition_by) <= set(keys) and change != "audited":
         raise ValueError("partition columns must be part of the merge key")
     assert_unique(source, keys)
+    touched = bounded_values(source, partition_by) if partition_by else None
     target = try_read(spark, target_path)
     if target is None:
         if change == "audited":
             source = merge_audited(_empty_like(source, merge_args, audit_type), source, keys, **merge_args)
         write_partitions(source, target_path, partition_by)
-        return
+        return touched
     if partition_by:
-        touched = source.select(*partition_by).distinct()
-        target = target.join(touched, partition_by, "left_semi")
+        target = restrict_to(target, partition_by, touched, source)
     target = target.select(
         *[F.col(c).cast(source.schema[c].dataType) if c in source.columns else F.col(c) for c in target.columns]
     )
@@ -246,6 +278,7 @@ def upsert_into(
         write_partitions(staged, target_path, partition_by)
     else:
         staged.write.mode("overwrite").parquet(target_path)
+    return touched
 
 
 def _empty_like(source: DataFrame, merge_args, audit_type: str) -> DataFrame:

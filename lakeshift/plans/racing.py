@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.functions.columns import full_name, ts_literal
-from lakeshift.operators.changes import dedup_by_key, upsert_into, write_partitions
+from lakeshift.operators.changes import bounded_values, dedup_by_key, upsert_into, values_filter, write_partitions
 from lakeshift.operators.relational import bounded_broadcast, join_kind, rank_within
 from lakeshift.storage import Layers, raw_table, table_exists
 
@@ -219,17 +219,18 @@ def ingest_results(
     file_date: str,
     data_source: str = "",
     clock: datetime | None = None,
-) -> None:
+) -> list[tuple] | None:
     """Upsert one dated drop into processed results (partitioned by race).
 
     The drop is deduplicated on (race, driver), then merged on
     (result_id, race_id): matches are replaced whole, the rest inserted.
     Rerunning a drop leaves the table unchanged apart from ingestion_date.
-    Fails if the merge key repeats after deduplication.
+    Fails if the merge key repeats after deduplication. Returns the race
+    partitions the drop touched (None beyond the pruning bound).
     """
     drop = read_raw(spark, source_dir, "results", RESULTS_SCHEMA).filter(F.col("file_date") == file_date)
     rows = add_lineage(conform_results(drop).drop("file_date"), data_source, file_date, clock)
-    upsert_into(spark, rows, layers.path("processed", "results"), RESULTS_KEYS, ["race_id"], staging=layers.staging)
+    return upsert_into(spark, rows, layers.path("processed", "results"), RESULTS_KEYS, ["race_id"], staging=layers.staging)
 
 
 def drop_dates(spark: SparkSession, source_dir: str) -> list[str]:
@@ -313,11 +314,20 @@ def race_results_rows(results: DataFrame, dims: dict[str, DataFrame], clock: dat
     )
 
 
-def update_race_results(spark: SparkSession, layers: Layers, file_date: str, clock: datetime | None = None) -> None:
+def drop_results(spark: SparkSession, layers: Layers, file_date: str, races: list[tuple] | None = None) -> DataFrame:
+    """Processed results written by one drop; pruned to its race partitions when known."""
+    results = read_layer(spark, layers.path("processed", "results"))
+    if races is not None:
+        results = results.filter(values_filter(["race_id"], races))
+    return results.filter(F.col("file_date") == file_date)
+
+
+def update_race_results(
+    spark: SparkSession, layers: Layers, file_date: str, clock: datetime | None = None, races: list[tuple] | None = None
+) -> list[tuple] | None:
     """Upsert one drop into presentation race results on (driver_name, race_id)."""
-    results = read_layer(spark, layers.path("processed", "results")).filter(F.col("file_date") == file_date)
-    rows = race_results_rows(results, _dims(spark, layers), clock)
-    upsert_into(
+    rows = race_results_rows(drop_results(spark, layers, file_date, races), _dims(spark, layers), clock)
+    return upsert_into(
         spark, rows, layers.path("presentation", "race_results"), ["driver_name", "race_id"], ["race_id"], staging=layers.staging
     )
 
@@ -347,7 +357,9 @@ STANDINGS = {
 }
 
 
-def update_standings(spark: SparkSession, layers: Layers, file_date: str, table: str) -> None:
+def update_standings(
+    spark: SparkSession, layers: Layers, file_date: str, table: str, races: list[tuple] | None = None
+) -> None:
     """Recompute the seasons a drop touched and upsert them.
 
     The touched seasons are found with a semi-join, not a trip through the
@@ -357,12 +369,28 @@ def update_standings(spark: SparkSession, layers: Layers, file_date: str, table:
     """
     entity, key, columns = STANDINGS[table]
     rr = read_layer(spark, layers.path("presentation", "race_results"))
-    touched = rr.filter(F.col("file_date") == file_date).select("race_year").distinct()
-    scope = rr.join(touched, "race_year", "left_semi")
+    scope = rr.join(touched_seasons(spark, layers, rr, file_date, races), "race_year", "left_semi")
+    seasons = bounded_values(touched_seasons(spark, layers, rr, file_date, races), ["race_year"])
+    if seasons is not None:
+        # prune race_results (partitioned by race) to the races of those seasons
+        season_races = bounded_values(
+            read_layer(spark, layers.path("processed", "races")).filter(values_filter(["race_year"], seasons)), ["race_id"]
+        )
+        scope = rr.filter(values_filter(["race_year"], seasons))
+        if season_races is not None:
+            scope = scope.filter(values_filter(["race_id"], season_races))
     rows = season_standings(scope, entity).select(*columns)
     upsert_into(spark, rows, layers.path("presentation", table), [key, "race_year"], ["race_year"], staging=layers.staging)
 
 
+def touched_seasons(
+    spark: SparkSession, layers: Layers, rr: DataFrame, file_date: str, races: list[tuple] | None
+) -> DataFrame:
+    """Seasons with a race result written by the drop (pruned to its races when known)."""
+    written = rr if races is None else rr.filter(values_filter(["race_id"], races))
+    return written.filter(F.col("file_date") == file_date).select("race_year").distinct()
+
+
 CALCULATED_COLUMNS = [
     "race_year",
     "team_name",
@@ -388,7 +416,9 @@ def calculated_rows(results: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     )
 
 
-def update_calculated_results(spark: SparkSession, layers: Layers, file_date: str, clock: datetime | None = None) -> None:
+def update_calculated_results(
+    spark: SparkSession, layers: Layers, file_date: str, clock: datetime | None = None, races: list[tuple] | None = None
+) -> None:
     """Merge one drop's rescored results with creation and update times.
 
     Keyed on (driver_id, race_id); a match updates position, points and
@@ -397,8 +427,7 @@ def update_calculated_results(spark: SparkSession, layers: Layers, file_date: st
     stay as they are. Partitioned by season, and only touched seasons are
     rewritten (a race's season never changes).
     """
-    results = read_layer(spark, layers.path("processed", "results")).filter(F.col("file_date") == file_date)
-    rows = calculated_rows(results, _dims(spark, layers))
+    rows = calculated_rows(drop_results(spark, layers, file_date, races), _dims(spark, layers))
     upsert_into(
         spark,
         rows,
@@ -434,14 +463,14 @@ def run_drops(
     dates = dates if dates is not None else drop_dates(spark, source_dir)
     needs_rr = any(s in steps for s in ("race_results", "driver_standings", "constructor_standings"))
     for d in dates:
-        ingest_results(spark, source_dir, layers, d, clock=clock)
+        races = ingest_results(spark, source_dir, layers, d, clock=clock)
         if needs_rr:
-            update_race_results(spark, layers, d, clock)
+            rr_races = update_race_results(spark, layers, d, clock, races)
         for table in ("driver_standings", "constructor_standings"):
             if table in steps:
-                update_standings(spark, layers, d, table)
+                update_standings(spark, layers, d, table, rr_races)
         if "calculated_race_results" in steps:
-            update_calculated_results(spark, layers, d, clock)
+            update_calculated_results(spark, layers, d, clock, races)
     return dates
 
 
