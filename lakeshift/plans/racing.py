@@ -229,6 +229,18 @@ def ingest_results(
     partitions the drop touched (None beyond the pruning bound).
     """
     drop = read_raw(spark, source_dir, "results", RESULTS_SCHEMA).filter(F.col("file_date") == file_date)
+    return upsert_results_drop(spark, drop, layers, file_date, data_source, clock)
+
+
+def upsert_results_drop(
+    spark: SparkSession,
+    drop: DataFrame,
+    layers: Layers,
+    file_date: str,
+    data_source: str = "",
+    clock: datetime | None = None,
+) -> list[tuple] | None:
+    """Deduplicate one drop's raw rows and upsert them into processed results."""
     rows = add_lineage(conform_results(drop).drop("file_date"), data_source, file_date, clock)
     return upsert_into(spark, rows, layers.path("processed", "results"), RESULTS_KEYS, ["race_id"], staging=layers.staging)
 
