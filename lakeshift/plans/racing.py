@@ -639,3 +639,60 @@ def merge_daily_extracts(
             audit_type="date",
         )
     return spark.read.parquet(target_path).select(*MERGE_TARGET_COLUMNS)
+
+
+# ------------------------------------------------------------------ fact feeds
+
+# feed: (declared schema, reader, raw -> processed names, merge key)
+FACT_FEEDS = {
+    "pit_stops": (
+        "raceId BIGINT, driverId BIGINT, stop STRING, lap INT, time STRING, duration STRING, milliseconds INT",
+        "json_multiline",
+        {"raceId": "race_id", "driverId": "driver_id", "stop": "stop", "lap": "lap", "time": "time",
+         "duration": "duration", "milliseconds": "milliseconds"},
+        ["race_id", "driver_id", "stop"],
+    ),
+    "lap_times": (
+        "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT",
+        "csv_headerless",
+        {"raceId": "race_id", "driverId": "driver_id", "lap": "lap", "position": "position", "time": "time",
+         "milliseconds": "milliseconds"},
+        ["race_id", "driver_id", "lap"],
+    ),
+    "qualifying": (
+        "qualifyId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, number INT, position INT, "
+        "q1 STRING, q2 STRING, q3 STRING",
+        "json_multiline",
+        {"qualifyId": "qualify_id", "raceId": "race_id", "driverId": "driver_id", "constructorId": "constructor_id",
+         "number": "number", "position": "position", "q1": "q1", "q2": "q2", "q3": "q3"},
+        ["qualify_id", "race_id"],
+    ),
+}
+
+
+def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read one feed folder with its declared schema (multi-line JSON files or headerless CSV parts)."""
+    schema, reader, _, _ = FACT_FEEDS[feed]
+    if reader == "json_multiline":
+        return spark.read.schema(schema).option("multiLine", True).json(path)
+    return spark.read.schema(schema).option("header", False).csv(path)
+
+
+def ingest_fact(
+    spark: SparkSession,
+    path: str,
+    layers: Layers,
+    feed: str,
+    file_date: str,
+    data_source: str = "",
+    clock: datetime | None = None,
+) -> list[tuple] | None:
+    """Upsert one dated folder of a fact feed into the processed layer.
+
+    Renamed to snake case, stamped with lineage, merged on the feed's key and
+    partitioned by race; fails if the key repeats within the drop.
+    """
+    _, _, renames, keys = FACT_FEEDS[feed]
+    rows = read_feed(spark, path, feed).select(*[F.col(a).alias(b) for a, b in renames.items()])
+    rows = add_lineage(rows, data_source, file_date, clock)
+    return upsert_into(spark, rows, layers.path("processed", feed), keys, ["race_id"], staging=layers.staging)
