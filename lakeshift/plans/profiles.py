@@ -135,15 +135,26 @@ def flatten_preferences(preferences: DataFrame) -> DataFrame:
     return preferences.select("userId", F.explode_outer("preferredProducts").alias("preferredProductId"))
 
 
-def merged_profiles(purchases: DataFrame, preferences: DataFrame) -> DataFrame:
+def merged_profiles(purchases: DataFrame, preferences: DataFrame, stage_dir: str | None = None) -> DataFrame:
     """Full outer join of both unrolled sources on the user, flags and merged keys.
 
     IsTopProduct / IsPreferredProduct tell whether each side supplied a
     product; ProductId and UserId take the purchase side first. A user with
     p purchases and q preferences yields p x q rows; null keys never match;
     rows without any product are dropped.
+
+    The join reads each side three times (inner join and two anti joins);
+    with ``stage_dir`` the unrolled sides are written there once as Parquet,
+    so the JSON documents are parsed once and lineage is cut.
     """
-    joined = skew_safe_full_join(flatten_purchases(purchases), flatten_preferences(preferences), "visitorId", "userId")
+    left, right = flatten_purchases(purchases), flatten_preferences(preferences)
+    if stage_dir:
+        spark = purchases.sparkSession
+        left.write.mode("overwrite").parquet(f"{stage_dir}/purchases_flat")
+        right.write.mode("overwrite").parquet(f"{stage_dir}/preferences_flat")
+        left = spark.read.schema(left.schema).parquet(f"{stage_dir}/purchases_flat")
+        right = spark.read.schema(right.schema).parquet(f"{stage_dir}/preferences_flat")
+    joined = skew_safe_full_join(left, right, "visitorId", "userId")
     return joined.select(
         "visitorId",
         F.coalesce("productId", "preferredProductId").alias("productId"),
@@ -167,7 +178,12 @@ def profile_rows(merged: DataFrame) -> DataFrame:
 
 
 def load_profiles(
-    spark: SparkSession, purchases: DataFrame, preferences: DataFrame, warehouse_path: str, lake_path: str
+    spark: SparkSession,
+    purchases: DataFrame,
+    preferences: DataFrame,
+    warehouse_path: str,
+    lake_path: str,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Truncate and load the warehouse profile table, then write the same rows to the lake.
 
@@ -176,15 +192,17 @@ def load_profiles(
     """
     if purchases.isEmpty():
         raise NoPurchaseFilesError("no purchase documents found")
-    profile_rows(merged_profiles(purchases, preferences)).write.mode("overwrite").parquet(warehouse_path)
+    profile_rows(merged_profiles(purchases, preferences, stage_dir)).write.mode("overwrite").parquet(warehouse_path)
     loaded = spark.read.parquet(warehouse_path)
     loaded.write.mode("overwrite").parquet(lake_path)
     return loaded
 
 
-def write_lake_profiles(spark: SparkSession, purchases: DataFrame, preferences: DataFrame, lake_path: str) -> DataFrame:
+def write_lake_profiles(
+    spark: SparkSession, purchases: DataFrame, preferences: DataFrame, lake_path: str, stage_dir: str | None = None
+) -> DataFrame:
     """Replace the lake profile table with the merged rows, both source keys kept."""
-    merged_profiles(purchases, preferences).select(*LAKE_COLUMNS).write.mode("overwrite").parquet(lake_path)
+    merged_profiles(purchases, preferences, stage_dir).select(*LAKE_COLUMNS).write.mode("overwrite").parquet(lake_path)
     return spark.read.parquet(lake_path)
 
 

@@ -38,6 +38,7 @@ def profile_merge(spark: SparkSession, source_dir: str) -> DataFrame:
         p.read_preferences(spark, source_dir),
         layers.path("warehouse", "user_top_product_purchases"),
         layers.path("lake", "user_profiles"),
+        layers.staging,
     ).select(*p.PROFILE_COLUMNS)
 
 
@@ -45,7 +46,11 @@ def profiles_to_datalake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lake variant of the merge, with both source keys kept."""
     layers = Layers.fresh(spark, "profiles-lake")
     return p.write_lake_profiles(
-        spark, p.read_purchases(spark, source_dir), p.read_preferences(spark, source_dir), layers.path("lake", "user_profiles")
+        spark,
+        p.read_purchases(spark, source_dir),
+        p.read_preferences(spark, source_dir),
+        layers.path("lake", "user_profiles"),
+        layers.staging,
     ).select(*p.LAKE_COLUMNS)
 
 
