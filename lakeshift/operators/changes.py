@@ -203,6 +203,27 @@ def values_filter(columns: Sequence[str], values: Sequence[tuple]) -> Column:
     return cond
 
 
+def _check_and_list_partitions(source: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> list[tuple] | None:
+    """One aggregation that both checks key uniqueness and lists touched partitions.
+
+    Keys are counted, then reduced to one row per partition value carrying
+    the largest count of a fully non-null key. Beyond the pruning bound the
+    uniqueness check runs on its own and None is returned.
+    """
+    non_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    group = list(keys) + [c for c in partition_by if c not in keys]
+    per_key = source.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.first(non_null).alias("_full"))
+    per_part = per_key.groupBy(*partition_by).agg(F.max(F.when(F.col("_full"), F.col("_n"))).alias("_m"))
+    rows = per_part.limit(MAX_PRUNED_PARTITIONS + 1).collect()
+    if len(rows) > MAX_PRUNED_PARTITIONS:
+        assert_unique(source, keys)
+        return None
+    for r in rows:
+        if r["_m"] is not None and r["_m"] > 1:
+            raise DuplicateKeyError(f"merge source repeats a key in partition {dict((c, r[c]) for c in partition_by)}")
+    return [tuple(r[c] for c in partition_by) for r in rows]
+
+
 def restrict_to(df: DataFrame, columns: Sequence[str], values: list[tuple] | None, keys: DataFrame) -> DataFrame:
     """``df`` restricted to the given partition values (pruned), or by semi-join to ``keys``."""
     if values is not None:
@@ -250,8 +271,9 @@ def upsert_into(
     audit_type = merge_args.pop("audit_type", "timestamp")
     if not set(partition_by) <= set(keys) and change != "audited":
         raise ValueError("partition columns must be part of the merge key")
-    assert_unique(source, keys)
-    touched = bounded_values(source, partition_by) if partition_by else None
+    touched = _check_and_list_partitions(source, keys, partition_by) if partition_by else None
+    if not partition_by:
+        assert_unique(source, keys)
     target = try_read(spark, target_path)
     if target is None:
         if change == "audited":

@@ -335,10 +335,16 @@ def drop_results(spark: SparkSession, layers: Layers, file_date: str, races: lis
 
 
 def update_race_results(
-    spark: SparkSession, layers: Layers, file_date: str, clock: datetime | None = None, races: list[tuple] | None = None
+    spark: SparkSession,
+    layers: Layers,
+    file_date: str,
+    clock: datetime | None = None,
+    races: list[tuple] | None = None,
+    dims: dict[str, DataFrame] | None = None,
 ) -> list[tuple] | None:
     """Upsert one drop into presentation race results on (driver_name, race_id)."""
-    rows = race_results_rows(drop_results(spark, layers, file_date, races), _dims(spark, layers), clock)
+    dims = dims or _dims(spark, layers)
+    rows = race_results_rows(drop_results(spark, layers, file_date, races), dims, clock)
     return upsert_into(
         spark, rows, layers.path("presentation", "race_results"), ["driver_name", "race_id"], ["race_id"], staging=layers.staging
     )
@@ -429,7 +435,12 @@ def calculated_rows(results: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
 
 
 def update_calculated_results(
-    spark: SparkSession, layers: Layers, file_date: str, clock: datetime | None = None, races: list[tuple] | None = None
+    spark: SparkSession,
+    layers: Layers,
+    file_date: str,
+    clock: datetime | None = None,
+    races: list[tuple] | None = None,
+    dims: dict[str, DataFrame] | None = None,
 ) -> None:
     """Merge one drop's rescored results with creation and update times.
 
@@ -439,7 +450,7 @@ def update_calculated_results(
     stay as they are. Partitioned by season, and only touched seasons are
     rewritten (a race's season never changes).
     """
-    rows = calculated_rows(drop_results(spark, layers, file_date, races), _dims(spark, layers))
+    rows = calculated_rows(drop_results(spark, layers, file_date, races), dims or _dims(spark, layers))
     upsert_into(
         spark,
         rows,
@@ -473,16 +484,18 @@ def run_drops(
     for table in DIMENSIONS:
         ingest_dimension(spark, source_dir, layers, table, clock=clock)
     dates = dates if dates is not None else drop_dates(spark, source_dir)
+    # dimensions do not change during the replay: size-check them once
+    dims = _dims(spark, layers)
     needs_rr = any(s in steps for s in ("race_results", "driver_standings", "constructor_standings"))
     for d in dates:
         races = ingest_results(spark, source_dir, layers, d, clock=clock)
         if needs_rr:
-            rr_races = update_race_results(spark, layers, d, clock, races)
+            rr_races = update_race_results(spark, layers, d, clock, races, dims)
         for table in ("driver_standings", "constructor_standings"):
             if table in steps:
                 update_standings(spark, layers, d, table, rr_races)
         if "calculated_race_results" in steps:
-            update_calculated_results(spark, layers, d, clock, races)
+            update_calculated_results(spark, layers, d, clock, races, dims)
     return dates
 
 
