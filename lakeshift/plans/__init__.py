@@ -10,6 +10,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL statement of report ``name`` (``sql/<name>.sql``)."""
+def report_sql(name: str) -> str:
+    """The DuckDB statement of what report ``name`` returns (``sql/<name>.sql``)."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

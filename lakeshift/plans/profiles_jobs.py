@@ -62,7 +62,7 @@ def top_products_overall(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five best products overall, written to a fresh Parquet path for this run."""
     layers = Layers.fresh(spark, "top-products")
     top = p.top_products_overall(top_products_per_user(spark, source_dir))
-    out = layers.path("lake", "top5_products")
+    out = layers.path("lake", "top_five_products")
     top.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("ProductId", "Total").orderBy(
         F.col("Total").desc_nulls_last(), F.col("ProductId").asc()

@@ -1,4 +1,4 @@
-"""Profile jobs against reference SQL, plus document edge cases on hand-built rows."""
+"""Profile jobs against DuckDB SQL, plus document edge cases on hand-built rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from lakeshift.plans import profiles as p
 from lakeshift.plans import profiles_jobs as jobs
-from lakeshift.plans import reference_sql
+from lakeshift.plans import report_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 
@@ -18,12 +18,12 @@ from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
     ],
 )
 def test_reports(spark, source_dir, duck, name):
-    assert_same_rows(getattr(jobs, name)(spark, source_dir), duck, reference_sql(name))
+    assert_same_rows(getattr(jobs, name)(spark, source_dir), duck, report_sql(name))
 
 
 def test_top_products_overall_order(spark, source_dir, duck):
     got = rows_of_spark(jobs.top_products_overall(spark, source_dir))
-    assert got == rows_of_duck(duck, reference_sql("top_products_overall"))
+    assert got == rows_of_duck(duck, report_sql("top_products_overall"))
 
 
 def test_whole_number_rule(spark):

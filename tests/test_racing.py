@@ -1,4 +1,4 @@
-"""Racing pipeline: drop-by-drop replay against single-query reference SQL."""
+"""Racing pipeline: drop-by-drop replay against single-statement DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeshift.operators.changes import DuplicateKeyError
 from lakeshift.plans import racing as r
 from lakeshift.plans import racing_jobs as jobs
-from lakeshift.plans import reference_sql
+from lakeshift.plans import report_sql
 from lakeshift.storage import Layers
 from tests.compare import assert_same_rows
 
@@ -32,24 +32,24 @@ def test_processed_results_equal_sequential_upserts(spark, store, duck):
     got = table(spark, store, "processed", "results").select(
         *[c for c in jobs.PROCESSED_RESULTS_COLUMNS if c not in ("data_source", "ingestion_date")]
     )
-    assert_same_rows(got, duck, reference_sql("processed_results_final"))
+    assert_same_rows(got, duck, report_sql("processed_results_final"))
 
 
 def test_race_results(spark, store, duck):
     got = table(spark, store, "presentation", "race_results").select(*jobs.RACE_RESULTS_COLUMNS[:-1])
-    assert_same_rows(got, duck, reference_sql("race_results_final"))
+    assert_same_rows(got, duck, report_sql("race_results_final"))
     assert table(spark, store, "presentation", "race_results").filter(F.col("created_date") != F.lit(CLOCK)).count() == 0
 
 
 @pytest.mark.parametrize("name", ["driver_standings", "constructor_standings"])
 def test_standings_equal_full_rebuild(spark, store, duck, name):
     got = table(spark, store, "presentation", name).select(*r.STANDINGS[name][2])
-    assert_same_rows(got, duck, reference_sql(name), r.STANDINGS[name][2])
+    assert_same_rows(got, duck, report_sql(name), r.STANDINGS[name][2])
 
 
 def test_calculated_results(spark, store, duck):
     calc = table(spark, store, "presentation", "calculated_race_results")
-    assert_same_rows(calc.select(*r.CALCULATED_COLUMNS), duck, reference_sql("calculated_results_final"))
+    assert_same_rows(calc.select(*r.CALCULATED_COLUMNS), duck, report_sql("calculated_results_final"))
     # updated_date is set exactly for pairs matched by a later drop
     assert calc.filter(F.col("updated_date").isNotNull() & (F.col("updated_date") != F.lit(CLOCK))).count() == 0
 
@@ -61,22 +61,22 @@ def test_calculated_results(spark, store, duck):
 def test_dominance(spark, store, duck, name, entity, n):
     calc = table(spark, store, "presentation", "calculated_race_results")
     # a low bar as well, so the small test scale yields rows
-    assert_same_rows(r.dominance(calc, entity, n), duck, reference_sql(name))
-    low = reference_sql(name).replace(f">= {n}", ">= 3")
+    assert_same_rows(r.dominance(calc, entity, n), duck, report_sql(name))
+    low = report_sql(name).replace(f">= {n}", ">= 3")
     assert_same_rows(r.dominance(calc, entity, 3), duck, low)
 
 
 def test_dominance_by_year(spark, store, duck):
     calc = table(spark, store, "presentation", "calculated_race_results")
-    sql = reference_sql("dominant_drivers_by_year").replace(">= 50", ">= 3")
+    sql = report_sql("dominant_drivers_by_year").replace(">= 50", ">= 3")
     assert_same_rows(r.dominance_by_year(calc, "driver_name", 3, 10), duck, sql)
 
 
 def test_season_summary_and_side_by_side(spark, store, duck):
     rr = table(spark, store, "presentation", "race_results")
-    assert_same_rows(r.driver_season_summary(rr), duck, reference_sql("driver_season_summary"))
+    assert_same_rows(r.driver_season_summary(rr), duck, report_sql("driver_season_summary"))
     st = table(spark, store, "presentation", "driver_standings")
-    assert_same_rows(r.standings_side_by_side(st, 2019, 2020), duck, reference_sql("standings_two_seasons"))
+    assert_same_rows(r.standings_side_by_side(st, 2019, 2020), duck, report_sql("standings_two_seasons"))
 
 
 def test_standings_rank_ties_leave_gaps(spark):
@@ -123,20 +123,20 @@ def test_race_timestamp_is_lenient(spark):
 
 
 def test_ingest_all_files_counts(spark, source_dir, duck):
-    assert_same_rows(jobs.ingest_all_files(spark, source_dir, CLOCK), duck, reference_sql("ingest_all_files"))
+    assert_same_rows(jobs.ingest_all_files(spark, source_dir, CLOCK), duck, report_sql("ingest_all_files"))
 
 
 def test_small_reports(spark, source_dir, duck):
-    assert_same_rows(jobs.races_circuits_join(spark, source_dir), duck, reference_sql("races_circuits_join"))
-    assert_same_rows(jobs.driver_name_fields(spark, source_dir), duck, reference_sql("driver_name_fields"))
-    assert_same_rows(jobs.drivers_age_rank(spark, source_dir), duck, reference_sql("drivers_age_rank"))
+    assert_same_rows(jobs.races_circuits_join(spark, source_dir), duck, report_sql("races_circuits_join"))
+    assert_same_rows(jobs.driver_name_fields(spark, source_dir), duck, report_sql("driver_name_fields"))
+    assert_same_rows(jobs.drivers_age_rank(spark, source_dir), duck, report_sql("drivers_age_rank"))
     assert_same_rows(
-        jobs.nationalities_many_drivers(spark, source_dir), duck, reference_sql("nationalities_many_drivers")
+        jobs.nationalities_many_drivers(spark, source_dir), duck, report_sql("nationalities_many_drivers")
     )
     assert_same_rows(
-        jobs.results_overwrite_partitions(spark, source_dir), duck, reference_sql("results_overwrite_partitions")
+        jobs.results_overwrite_partitions(spark, source_dir), duck, report_sql("results_overwrite_partitions")
     )
-    assert_same_rows(jobs.results_duplicate_check(spark, source_dir), duck, reference_sql("results_duplicate_check"))
+    assert_same_rows(jobs.results_duplicate_check(spark, source_dir), duck, report_sql("results_duplicate_check"))
 
 
 @pytest.mark.parametrize("kind", ["left", "right", "full", "semi", "anti"])

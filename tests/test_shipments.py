@@ -1,4 +1,4 @@
-"""Shipment jobs against reference SQL, plus the hand-made allocation and flag cases."""
+"""Shipment jobs against DuckDB SQL, plus the hand-made allocation and flag cases."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.functions.columns import classify_load_unit, derive_slot_ref
-from lakeshift.plans import reference_sql
+from lakeshift.plans import report_sql
 from lakeshift.plans import shipments as s
 from lakeshift.plans import shipments_jobs as jobs
 from tests.compare import assert_same_rows
@@ -23,7 +23,7 @@ from tests.compare import assert_same_rows
     ],
 )
 def test_reports(spark, source_dir, duck, name):
-    assert_same_rows(getattr(jobs, name)(spark, source_dir), duck, reference_sql(name))
+    assert_same_rows(getattr(jobs, name)(spark, source_dir), duck, report_sql(name))
 
 
 def test_barcode_classes(spark):

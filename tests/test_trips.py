@@ -1,4 +1,4 @@
-"""Trip and zone jobs against reference SQL, plus edge cases on small hand-built rows."""
+"""Trip and zone jobs against DuckDB SQL, plus edge cases on small hand-built rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshift.plans import reference_sql
+from lakeshift.plans import report_sql
 from lakeshift.plans import trips as t
 from lakeshift.plans import trips_jobs as jobs
 from lakeshift.storage import Layers
@@ -22,17 +22,17 @@ SIMPLE = [
 
 @pytest.mark.parametrize("name", SIMPLE)
 def test_reports(spark, source_dir, duck, name):
-    assert_same_rows(getattr(jobs, name)(spark, source_dir), duck, reference_sql(name))
+    assert_same_rows(getattr(jobs, name)(spark, source_dir), duck, report_sql(name))
 
 
 @pytest.mark.parametrize("name", ["trips_silver", "trips_gold_daily", "trips_by_route", "clean_trips"])
 def test_layers(spark, source_dir, duck, name):
-    assert_same_rows(getattr(jobs, name)(spark, source_dir), duck, reference_sql(name))
+    assert_same_rows(getattr(jobs, name)(spark, source_dir), duck, report_sql(name))
 
 
 def test_zone_loads(spark, source_dir, duck):
-    assert_same_rows(jobs.zones_bronze_load(spark, source_dir), duck, reference_sql("zones_bronze_load"))
-    assert_same_rows(jobs.zones_silver(spark, source_dir), duck, reference_sql("zones_silver"))
+    assert_same_rows(jobs.zones_bronze_load(spark, source_dir), duck, report_sql("zones_bronze_load"))
+    assert_same_rows(jobs.zones_silver(spark, source_dir), duck, report_sql("zones_silver"))
 
 
 def test_rejects_limit(spark):
