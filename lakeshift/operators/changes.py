@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.storage import staging_path, try_read
+from lakeshift.storage import read_partitions, staging_path, try_read
 
 
 class DuplicateKeyError(ValueError):
@@ -203,6 +203,20 @@ def values_filter(columns: Sequence[str], values: Sequence[tuple]) -> Column:
     return cond
 
 
+def _read_touched(spark: SparkSession, path: str, partition_by: Sequence[str], touched: list[tuple] | None) -> DataFrame | None:
+    """The target, read only in the touched partition folders when they are known.
+
+    None means there is nothing to merge with: no table yet, or none of the
+    touched partitions exists.
+    """
+    if len(partition_by) == 1 and touched:
+        try:
+            return read_partitions(spark, path, partition_by[0], [v[0] for v in touched])
+        except ValueError:
+            pass
+    return try_read(spark, path)
+
+
 def _check_and_list_partitions(source: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> list[tuple] | None:
     """One aggregation that both checks key uniqueness and lists touched partitions.
 
@@ -274,8 +288,9 @@ def upsert_into(
     touched = _check_and_list_partitions(source, keys, partition_by) if partition_by else None
     if not partition_by:
         assert_unique(source, keys)
-    target = try_read(spark, target_path)
+    target = _read_touched(spark, target_path, partition_by, touched)
     if target is None:
+        # no touched partition exists yet: the merge result is the source itself
         if change == "audited":
             source = merge_audited(_empty_like(source, merge_args, audit_type), source, keys, **merge_args)
         write_partitions(source, target_path, partition_by)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from lakeshift.functions.columns import full_name, ts_literal
 from lakeshift.operators.changes import bounded_values, dedup_by_key, upsert_into, values_filter, write_partitions
 from lakeshift.operators.relational import bounded_broadcast, join_kind, rank_within
-from lakeshift.storage import Layers, raw_table, table_exists
+from lakeshift.storage import Layers, raw_table, read_partitions, table_exists
 
 # Declared schemas of the raw extracts.
 CIRCUITS_SCHEMA = (
@@ -187,7 +187,10 @@ PARTITION_TYPES = {"race_year": "int", "race_id": "bigint"}
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read a layer table, restoring the declared types of partition columns."""
-    df = spark.read.parquet(path)
+    return _typed(spark.read.parquet(path))
+
+
+def _typed(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast(t) for c, t in PARTITION_TYPES.items() if c in df.columns})
 
 
@@ -328,10 +331,18 @@ def race_results_rows(results: DataFrame, dims: dict[str, DataFrame], clock: dat
 
 def drop_results(spark: SparkSession, layers: Layers, file_date: str, races: list[tuple] | None = None) -> DataFrame:
     """Processed results written by one drop; pruned to its race partitions when known."""
-    results = read_layer(spark, layers.path("processed", "results"))
-    if races is not None:
-        results = results.filter(values_filter(["race_id"], races))
-    return results.filter(F.col("file_date") == file_date)
+    root = layers.path("processed", "results")
+    results = None
+    if races:
+        try:
+            results = read_partitions(spark, root, "race_id", [r[0] for r in races])
+        except ValueError:
+            results = None
+    if results is None:
+        results = spark.read.parquet(root)
+        if races is not None:
+            results = results.filter(values_filter(["race_id"], races))
+    return _typed(results).filter(F.col("file_date") == file_date)
 
 
 def update_race_results(
@@ -386,9 +397,11 @@ def update_standings(
     two nationalities in a season (the merge key would repeat).
     """
     entity, key, columns = STANDINGS[table]
-    rr = read_layer(spark, layers.path("presentation", "race_results"))
+    root = layers.path("presentation", "race_results")
+    rr = read_layer(spark, root)
     scope = rr.join(touched_seasons(spark, layers, rr, file_date, races), "race_year", "left_semi")
-    seasons = bounded_values(touched_seasons(spark, layers, rr, file_date, races), ["race_year"])
+    written = _read_races(spark, root, races)
+    seasons = bounded_values(touched_seasons(spark, layers, written if written is not None else rr, file_date, races), ["race_year"])
     if seasons is not None:
         # prune race_results (partitioned by race) to the races of those seasons
         season_races = bounded_values(
@@ -396,11 +409,24 @@ def update_standings(
         )
         scope = rr.filter(values_filter(["race_year"], seasons))
         if season_races is not None:
-            scope = scope.filter(values_filter(["race_id"], season_races))
+            in_seasons = _read_races(spark, root, season_races)
+            base = in_seasons if in_seasons is not None else rr
+            scope = base.filter(values_filter(["race_year"], seasons)).filter(values_filter(["race_id"], season_races))
     rows = season_standings(scope, entity).select(*columns)
     upsert_into(spark, rows, layers.path("presentation", table), [key, "race_year"], ["race_year"], staging=layers.staging)
 
 
+def _read_races(spark: SparkSession, root: str, races: list[tuple] | None) -> DataFrame | None:
+    """Only the given race partitions of a race-partitioned table (None if unknown or absent)."""
+    if not races:
+        return None
+    try:
+        df = read_partitions(spark, root, "race_id", [r[0] for r in races])
+    except ValueError:
+        return None
+    return _typed(df) if df is not None else None
+
+
 def touched_seasons(
     spark: SparkSession, layers: Layers, rr: DataFrame, file_date: str, races: list[tuple] | None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ of the target (see ``operators.changes``).
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -28,6 +29,34 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+_PLAIN_VALUE = re.compile(r"^[A-Za-z0-9_.+-]+$")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_partitions(spark: SparkSession, root: str, column: str, values: list) -> DataFrame | None:
+    """Read only the ``column=value`` folders of a partitioned table.
+
+    The folders are named with one brace glob, so only the table root is
+    listed (once, on the driver) and only the named folders are scanned.
+    Returns None when none of them exists. Raises ValueError for values
+    that do not map plainly to folder names (the caller then filters a full
+    read instead).
+    """
+    names = []
+    for v in values:
+        text = NULL_PARTITION if v is None else str(v)
+        if not _PLAIN_VALUE.match(text):
+            raise ValueError(f"partition value {v!r} is not a plain folder name")
+        names.append(text)
+    if not names:
+        return None
+    pattern = f"{root.rstrip('/')}/{column}={{{','.join(sorted(set(names)))}}}"
+    try:
+        return spark.read.option("basePath", root).parquet(pattern)
+    except AnalysisException:
+        return None
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     return try_read(spark, path) is not None
