@@ -84,3 +84,11 @@ def test_stack_extracts_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x")], "id int, v string")
     b = spark.createDataFrame([("x", 1), ("y", 2)], "v string, id int")
     assert writers.stack_extracts([a, b, a]).count() == 4
+
+
+def test_path_parts(spark, folder):
+    write(f"{folder}/trips/2020/01/a.csv", "v\n1\n")
+    write(f"{folder}/trips/2021/06/b.csv", "v\n2\n3\n")
+    df = files.read_csv(spark, f"{folder}/trips/*/*/*.csv", "v int")
+    got = sorted(tuple(r) for r in files.with_path_parts(df, r"/(\d{4})/(\d{2})/[^/]+$", ["year", "month"]).collect())
+    assert got == [(1, "2020", "01"), (2, "2021", "06"), (3, "2021", "06")]
