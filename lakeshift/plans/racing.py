@@ -14,9 +14,9 @@ Scale notes
   small.
 * Deduplication is an aggregation (``min`` over a struct), so hot keys are
   reduced map-side.
-* Upserts restrict the target to the partitions the drop touches (a
-  semi-join on the partition column, pruned at scan time), so a drop costs
-  in proportion to its races or seasons, not to the table.
+* Upserts read only the partitions the drop touches (their folders named
+  directly, or a semi-join beyond 10,000 values), so a drop costs in
+  proportion to its races or seasons, not to the table.
 """
 
 from __future__ import annotations
@@ -391,31 +391,36 @@ def update_standings(
 ) -> None:
     """Recompute the seasons a drop touched and upsert them.
 
-    The touched seasons are found with a semi-join, not a trip through the
-    driver; all race results of those seasons are re-aggregated, so the
-    table always equals a full rebuild. Fails when one driver appears with
-    two nationalities in a season (the merge key would repeat).
+    ``races`` are the race partitions the drop wrote to race results; the
+    touched seasons are read from those partitions only. All race results of
+    those seasons are then re-aggregated, so the table always equals a full
+    rebuild. Beyond the pruning bound the seasons are applied as a
+    semi-join instead of a list. Fails when one driver appears with two
+    nationalities in a season (the merge key would repeat).
     """
     entity, key, columns = STANDINGS[table]
     root = layers.path("presentation", "race_results")
     rr = read_layer(spark, root)
-    scope = rr.join(touched_seasons(spark, layers, rr, file_date, races), "race_year", "left_semi")
     written = _read_races(spark, root, races)
-    seasons = bounded_values(touched_seasons(spark, layers, written if written is not None else rr, file_date, races), ["race_year"])
-    if seasons is not None:
-        # prune race_results (partitioned by race) to the races of those seasons
-        season_races = bounded_values(
-            read_layer(spark, layers.path("processed", "races")).filter(values_filter(["race_year"], seasons)), ["race_id"]
-        )
-        scope = rr.filter(values_filter(["race_year"], seasons))
-        if season_races is not None:
-            in_seasons = _read_races(spark, root, season_races)
-            base = in_seasons if in_seasons is not None else rr
-            scope = base.filter(values_filter(["race_year"], seasons)).filter(values_filter(["race_id"], season_races))
+    touched = touched_seasons(written if written is not None else rr, file_date)
+    seasons = bounded_values(touched, ["race_year"])
+    if seasons is None:
+        scope = rr.join(touched, "race_year", "left_semi")
+    else:
+        scope = _season_rows(spark, layers, rr, seasons)
     rows = season_standings(scope, entity).select(*columns)
     upsert_into(spark, rows, layers.path("presentation", table), [key, "race_year"], ["race_year"], staging=layers.staging)
 
 
+def _season_rows(spark: SparkSession, layers: Layers, rr: DataFrame, seasons: list[tuple]) -> DataFrame:
+    """All race results of ``seasons``, read only from those seasons' race partitions when listable."""
+    processed_races = read_layer(spark, layers.path("processed", "races"))
+    season_races = bounded_values(processed_races.filter(values_filter(["race_year"], seasons)), ["race_id"])
+    in_seasons = _read_races(spark, layers.path("presentation", "race_results"), season_races)
+    rows = in_seasons if in_seasons is not None else rr
+    return rows.filter(values_filter(["race_year"], seasons))
+
+
 def _read_races(spark: SparkSession, root: str, races: list[tuple] | None) -> DataFrame | None:
     """Only the given race partitions of a race-partitioned table (None if unknown or absent)."""
     if not races:
@@ -427,12 +432,9 @@ def _read_races(spark: SparkSession, root: str, races: list[tuple] | None) -> Da
     return _typed(df) if df is not None else None
 
 
-def touched_seasons(
-    spark: SparkSession, layers: Layers, rr: DataFrame, file_date: str, races: list[tuple] | None
-) -> DataFrame:
-    """Seasons with a race result written by the drop (pruned to its races when known)."""
-    written = rr if races is None else rr.filter(values_filter(["race_id"], races))
-    return written.filter(F.col("file_date") == file_date).select("race_year").distinct()
+def touched_seasons(rr: DataFrame, file_date: str) -> DataFrame:
+    """Seasons with a race result written by the drop."""
+    return rr.filter(F.col("file_date") == file_date).select("race_year").distinct()
 
 
 CALCULATED_COLUMNS = [
