@@ -22,11 +22,19 @@ from lakeshift.plans import racing
 from lakeshift.storage import Layers
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, layers: Layers, clock: datetime | None = None) -> None:
-    """Upsert every drop present in one micro-batch, oldest first."""
+def apply_batch(
+    spark: SparkSession, batch: DataFrame, landing: str, layers: Layers, clock: datetime | None = None
+) -> None:
+    """Upsert every drop present in one micro-batch, oldest first.
+
+    Each drop is read whole from its landing folder, so a drop whose files
+    straddle two micro-batches is still deduplicated as one drop (and simply
+    applied again, with the same result, by the later batch).
+    """
     dates = bounded_values(batch, ["file_date"], 10_000) or []
     for (d,) in sorted(x for x in dates if x[0] is not None):
-        racing.upsert_results_drop(spark, batch.filter(F.col("file_date") == d), layers, d, clock=clock)
+        drop = spark.read.schema(racing.RESULTS_SCHEMA).parquet(landing).filter(F.col("file_date") == d)
+        racing.upsert_results_drop(spark, drop, layers, d, clock=clock)
 
 
 def start(
@@ -44,7 +52,7 @@ def start(
         .parquet(landing)
     )
     return (
-        drops.writeStream.foreachBatch(lambda batch, _epoch: apply_batch(spark, batch, layers, clock))
+        drops.writeStream.foreachBatch(lambda batch, _epoch: apply_batch(spark, batch, landing, layers, clock))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
