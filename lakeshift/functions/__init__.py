@@ -1,0 +1 @@
+"""Column -> Column helpers built from Spark built-in functions."""

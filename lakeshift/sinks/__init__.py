@@ -1,0 +1 @@
+"""Writers: exports, batched table and JDBC loads, stacked extracts."""
