@@ -245,7 +245,6 @@ def restrict_to(df: DataFrame, columns: Sequence[str], values: list[tuple] | Non
     return df.join(keys.select(*columns).distinct(), list(columns), "left_semi")
 
 
-
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | None, mode: str = "overwrite") -> None:
     """Write ``df``; with partitions and overwrite, replace only those present.
 
@@ -288,6 +287,8 @@ def upsert_into(
     touched = _check_and_list_partitions(source, keys, partition_by) if partition_by else None
     if not partition_by:
         assert_unique(source, keys)
+    elif touched == []:
+        return touched  # an empty source changes nothing
     target = _read_touched(spark, target_path, partition_by, touched)
     if target is None:
         # no touched partition exists yet: the merge result is the source itself
