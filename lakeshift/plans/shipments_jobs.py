@@ -26,15 +26,15 @@ SHIPMENTS_SCHEMA = (
 ORDERS_SCHEMA = "order_no STRING, create_time TIMESTAMP_NTZ, ship_to_site_code STRING, tdept STRING"
 
 
-def despatch(spark, source_dir):
+def read_despatch(spark, source_dir):
     return raw_table(spark, source_dir, "despatch_lines", DESPATCH_SCHEMA)
 
 
-def shipments(spark, source_dir):
+def read_shipments(spark, source_dir):
     return raw_table(spark, source_dir, "shipments", SHIPMENTS_SCHEMA)
 
 
-def orders(spark, source_dir):
+def read_orders(spark, source_dir):
     return raw_table(spark, source_dir, "customer_orders", ORDERS_SCHEMA)
 
 
@@ -42,7 +42,7 @@ def shipment_order(spark: SparkSession, source_dir: str, as_of: datetime = s.DEF
     """The shift's shipment-order view, stored as the table the allocation reports read."""
     layers = Layers.fresh(spark, "shipment-order")
     path = layers.path("warehouse", "shipment_order")
-    s.shipment_order(despatch(spark, source_dir), shipments(spark, source_dir), orders(spark, source_dir), as_of).write.mode(
+    s.shipment_order(read_despatch(spark, source_dir), read_shipments(spark, source_dir), read_orders(spark, source_dir), as_of).write.mode(
         "overwrite"
     ).parquet(path)
     return spark.read.parquet(path).select(*s.SHIPMENT_ORDER_COLUMNS)
@@ -66,33 +66,33 @@ def shipment_sku_repeats(spark: SparkSession, source_dir: str, as_of: datetime =
 
 
 def despatch_shift_count(spark: SparkSession, source_dir: str, as_of: datetime = s.DEFAULT_AS_OF) -> DataFrame:
-    return s.despatch_shift_count(despatch(spark, source_dir), shipments(spark, source_dir), as_of)
+    return s.despatch_shift_count(read_despatch(spark, source_dir), read_shipments(spark, source_dir), as_of)
 
 
 def shipment_flags_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dummy and empty flags, with every despatched shipment id as the picking list."""
-    picking = despatch(spark, source_dir).select("shipment_id")
-    return s.flag_shipments(shipments(spark, source_dir), picking).select(
+    picking = read_despatch(spark, source_dir).select("shipment_id")
+    return s.flag_shipments(read_shipments(spark, source_dir), picking).select(
         "shipment_id", "closed_at", "shipment_name", "pick_sgl", "dummy", "empty"
     )
 
 
 def sbs_truck_shipments(spark: SparkSession, source_dir: str, as_of: datetime = s.DEFAULT_AS_OF) -> DataFrame:
-    return s.sbs_trucks(shipments(spark, source_dir), as_of)
+    return s.sbs_trucks(read_shipments(spark, source_dir), as_of)
 
 
 def load_unit_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return s.load_unit_classes(despatch(spark, source_dir))
+    return s.load_unit_classes(read_despatch(spark, source_dir))
 
 
 def slot_ref_fill(spark: SparkSession, source_dir: str) -> DataFrame:
-    return s.slot_refs(shipments(spark, source_dir))
+    return s.slot_refs(read_shipments(spark, source_dir))
 
 
 def despatch_table_load(spark: SparkSession, source_dir: str, batch_size: int = 33_475) -> DataFrame:
     """Stack the despatch extracts and recreate the despatch table from them in batches."""
     layers = Layers.fresh(spark, "despatch-load")
-    stacked = stack_extracts([despatch(spark, source_dir)])
+    stacked = stack_extracts([read_despatch(spark, source_dir)])
     return load_table_in_batches(spark, stacked, layers.path("warehouse", "tbl_stock_despatch"), batch_size).select(
         "id", "item_id", "sku", "order_no", "physical_stock_id", "routing_barcode", "qty", "shipment_id"
     )

@@ -30,7 +30,7 @@ def test_silver_read_prunes_partitions(spark, source_dir, capsys):
 
 def test_shipment_order_aggregates_lines_before_joining(spark, source_dir, capsys):
     so = shipments.shipment_order(
-        shipments_jobs.despatch(spark, source_dir), shipments_jobs.shipments(spark, source_dir), shipments_jobs.orders(spark, source_dir)
+        shipments_jobs.read_despatch(spark, source_dir), shipments_jobs.read_shipments(spark, source_dir), shipments_jobs.read_orders(spark, source_dir)
     )
     plan = plan_of(so, capsys)
     # despatch quantities are summed map-side (partial aggregate) before any join
