@@ -400,24 +400,24 @@ def update_standings(
     """
     entity, key, columns = STANDINGS[table]
     root = layers.path("presentation", "race_results")
-    rr = read_layer(spark, root)
     written = _read_races(spark, root, races)
-    touched = touched_seasons(written if written is not None else rr, file_date)
+    touched = touched_seasons(written if written is not None else read_layer(spark, root), file_date)
     seasons = bounded_values(touched, ["race_year"])
     if seasons is None:
-        scope = rr.join(touched, "race_year", "left_semi")
+        scope = read_layer(spark, root).join(touched, "race_year", "left_semi")
     else:
-        scope = _season_rows(spark, layers, rr, seasons)
+        scope = _season_rows(spark, layers, seasons)
     rows = season_standings(scope, entity).select(*columns)
     upsert_into(spark, rows, layers.path("presentation", table), [key, "race_year"], ["race_year"], staging=layers.staging)
 
 
-def _season_rows(spark: SparkSession, layers: Layers, rr: DataFrame, seasons: list[tuple]) -> DataFrame:
+def _season_rows(spark: SparkSession, layers: Layers, seasons: list[tuple]) -> DataFrame:
     """All race results of ``seasons``, read only from those seasons' race partitions when listable."""
+    root = layers.path("presentation", "race_results")
     processed_races = read_layer(spark, layers.path("processed", "races"))
     season_races = bounded_values(processed_races.filter(values_filter(["race_year"], seasons)), ["race_id"])
-    in_seasons = _read_races(spark, layers.path("presentation", "race_results"), season_races)
-    rows = in_seasons if in_seasons is not None else rr
+    in_seasons = _read_races(spark, root, season_races)
+    rows = in_seasons if in_seasons is not None else read_layer(spark, root)
     return rows.filter(values_filter(["race_year"], seasons))
 
 
