@@ -20,13 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeshift.llm.tables import stored
 from lakeshift.llm.wordhash import slices
 
 CAPACITY = 4096
 END_OF_TEXT = 1
-TASK_PIECES = 200_000
+TASK_TOKENS = 1 << 24
 CACHED_WORDS = 600_000
 MARKS = punctuation.encode()
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -227,5 +228,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             offset[items] = np.cumsum([0, *(lengths[i] for i in items[:-1])])
         yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches()
 
-    tasks = max(1, -(-pieces.count() // TASK_PIECES))
+    tasks = max(1, -(-(pieces.agg(F.sum("length")).first()[0] or 0) // TASK_TOKENS))
     return pieces.repartition(tasks).mapInArrow(place, schema)
