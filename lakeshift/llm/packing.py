@@ -193,9 +193,12 @@ class Bins:
 
     def search(self) -> None:
         """Empty the least filled bins as far as moves and exchanges go."""
-        for b in sorted(range(len(self.free)), key=lambda b: -self.free[b]):
-            while self.items[b] and self.free[b] and self.improve(b):
-                pass
+        changed = True
+        while changed:
+            changed = False
+            for b in sorted(range(len(self.free)), key=lambda b: -self.free[b]):
+                while self.items[b] and self.free[b] and self.improve(b):
+                    changed = True
 
 
 def pack_lengths(lengths: list[int], capacity: int = CAPACITY) -> list[list[int]]:
