@@ -95,6 +95,10 @@ def derive_slot_ref(slot: str | Column, plate: str | Column) -> Column:
     return F.when(s.isNull() & (F.length(p) == 14), fill).otherwise(s)
 
 
+# Letters with strokes and ligatures, which have no separate accent to remove.
+_BASE_LETTERS = str.maketrans({"ø": "o", "đ": "d", "ħ": "h", "ł": "l", "æ": "ae", "œ": "oe"})
+
+
 @F.pandas_udf(StringType())
 def strip_accents(s: pd.Series) -> pd.Series:
     """Lower-case and remove combining accents (é -> e, ö -> o).
@@ -107,7 +111,7 @@ def strip_accents(s: pd.Series) -> pd.Series:
         if v is None:
             return None
         decomposed = unicodedata.normalize("NFKD", v)
-        return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+        return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).casefold().translate(_BASE_LETTERS)
 
     return s.map(fold, na_action="ignore")
 

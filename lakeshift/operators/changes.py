@@ -3,7 +3,7 @@
 Parquet has no in-place UPDATE, DELETE or MERGE, so every operator here is a
 pure DataFrame -> DataFrame function that returns the new state of the
 table. ``upsert_into`` adds the I/O: it restricts the target to the
-partitions the change touches, computes their new content, stages it, and
+partitions the change touches, computes their new content, and
 replaces only those partitions (dynamic partition overwrite). That is exact
 whenever the partition columns are part of the merge key, which callers
 ensure.
@@ -21,6 +21,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeshift.storage import read_partitions, staging_path, try_read
 
@@ -57,10 +58,26 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return best.select(*[F.col(k) for k in keys], "_row.*").select(*df.columns)
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace target rows whose key is in ``source``; insert the rest."""
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(source)
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], match_nulls: bool = False, newest_by: str | None = None
+) -> DataFrame:
+    """Replace target rows whose key is in ``source``; insert the rest.
+
+    With ``match_nulls`` two null keys are equal. ``newest_by`` names a column by which a target row
+    may be newer than the source row of its key; it then stays, so loading old rows again undoes nothing.
+    """
+    names = {k: f"_key_{i}" for i, k in enumerate(keys)}
+
+    def same(left: DataFrame) -> Column:
+        pairs = [(left[k], F.col(n)) for k, n in names.items()]
+        return reduce(lambda a, b: a & b, [a.eqNullSafe(b) if match_nulls else a == b for a, b in pairs])
+
+    if newest_by:
+        have = target.select(*[F.col(k).alias(n) for k, n in names.items()], F.col(newest_by).alias("_have"))
+        older = same(source) & (F.col("_have") > source[newest_by])
+        source = source.join(have, older, "left_anti")
+    replaced = source.select(*[F.col(k).alias(n) for k, n in names.items()])
+    return target.join(replaced, same(target), "left_anti").unionByName(source)
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -138,16 +155,19 @@ def not_in(df: DataFrame, column: str, keys: DataFrame, key_column: str) -> tupl
 
     Returns (condition, frame): ``frame`` is ``df`` with a helper column, and
     ``condition`` is true exactly where NOT IN is true. A null in the list
-    makes it false everywhere; a null ``column`` is never true. The list is
+    makes it false everywhere; a null ``column`` is true only for an empty list. The list is
     reduced to its distinct keys first, and the null check is a one-row job.
     """
     has_null = bool(keys.filter(F.col(key_column).isNull()).limit(1).collect())
+    is_empty = not has_null and keys.isEmpty()
     distinct_keys = keys.select(F.col(key_column).alias("_nk")).filter(F.col("_nk").isNotNull()).distinct()
     marked = df.join(
         distinct_keys.withColumn("_present", F.lit(True)), df[column] == F.col("_nk"), "left"
     ).drop("_nk")
     if has_null:
         cond = F.lit(False)
+    elif is_empty:
+        cond = F.lit(True)
     else:
         cond = F.col(column).isNotNull() & F.col("_present").isNull()
     return cond, marked
@@ -196,14 +216,18 @@ def bounded_values(df: DataFrame, columns: Sequence[str], limit: int = MAX_PRUNE
 def values_filter(columns: Sequence[str], values: Sequence[tuple]) -> Column:
     """A predicate true for rows whose ``columns`` equal one of ``values``."""
     if len(columns) == 1:
-        return F.col(columns[0]).isin([v[0] for v in values])
+        own = F.col(columns[0])
+        listed = F.coalesce(own.isin([v[0] for v in values if v[0] is not None]), F.lit(False))
+        return listed | own.isNull() if any(v[0] is None for v in values) else listed
     cond = F.lit(False)
     for v in values:
-        cond = cond | reduce(lambda a, b: a & b, [F.col(c) == x for c, x in zip(columns, v)])
+        cond = cond | reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(x)) for c, x in zip(columns, v)])
     return cond
 
 
-def _read_touched(spark: SparkSession, path: str, partition_by: Sequence[str], touched: list[tuple] | None) -> DataFrame | None:
+def _read_touched(
+    spark: SparkSession, path: str, partition_by: Sequence[str], touched: list[tuple] | None, texts: Sequence[str]
+) -> DataFrame | None:
     """The target, read only in the touched partition folders when they are known.
 
     None means there is nothing to merge with: no table yet, or none of the
@@ -211,10 +235,10 @@ def _read_touched(spark: SparkSession, path: str, partition_by: Sequence[str], t
     """
     if len(partition_by) == 1 and touched:
         try:
-            return read_partitions(spark, path, partition_by[0], [v[0] for v in touched])
+            return read_partitions(spark, path, partition_by[0], [v[0] for v in touched], texts)
         except ValueError:
             pass
-    return try_read(spark, path)
+    return try_read(spark, path, texts)
 
 
 def _check_and_list_partitions(source: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> list[tuple] | None:
@@ -242,7 +266,9 @@ def restrict_to(df: DataFrame, columns: Sequence[str], values: list[tuple] | Non
     """``df`` restricted to the given partition values (pruned), or by semi-join to ``keys``."""
     if values is not None:
         return df.filter(values_filter(columns, values))
-    return df.join(keys.select(*columns).distinct(), list(columns), "left_semi")
+    wanted = keys.select(*[F.col(c).alias(f"_part_{i}") for i, c in enumerate(columns)]).distinct()
+    same = [df[c].eqNullSafe(F.col(f"_part_{i}")) for i, c in enumerate(columns)]
+    return df.join(wanted, reduce(lambda a, b: a & b, same), "left_semi")
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | None, mode: str = "overwrite") -> None:
@@ -268,28 +294,36 @@ def upsert_into(
     partition_by: Sequence[str] | None = None,
     change: str = "upsert",
     staging: str | None = None,
+    match_nulls: bool = False,
+    newest_by: str | None = None,
     **merge_args,
 ) -> list[tuple] | None:
     """Merge ``source`` into the table at ``target_path``; create it on first load.
 
-    Only the partitions that ``source`` touches are read, recomputed, staged
+    Only the partitions that ``source`` touches are read, recomputed
     and replaced; others are not rewritten. ``change`` selects the merge:
     ``upsert`` (replace matches, insert the rest), ``insert_only`` or
     ``audited`` (see ``merge_audited``; pass its arguments as keywords).
-    ``staging`` is a folder under which a fresh sub-folder receives the
-    recomputed partitions before they replace the target's. Returns the
+    ``staging`` is a folder under which a fresh sub-folder receives the source
+    and, for a table without partitions, the merged rows. Returns the
     touched partition values (None when unpartitioned or beyond the bound).
+    ``match_nulls`` and ``newest_by`` are those of ``upsert``.
     """
     partition_by = list(partition_by or [])
     audit_type = merge_args.pop("audit_type", "timestamp")
     if not set(partition_by) <= set(keys) and change != "audited":
         raise ValueError("partition columns must be part of the merge key")
+    # The source is used several times below; written once, its own plan runs once.
+    stage = f"{staging.rstrip('/')}/{uuid.uuid4().hex}" if staging else staging_path(spark)
+    source.write.parquet(f"{stage}/source")
+    source = spark.read.schema(source.schema).parquet(f"{stage}/source")
     touched = _check_and_list_partitions(source, keys, partition_by) if partition_by else None
     if not partition_by:
         assert_unique(source, keys)
     elif touched == []:
         return touched  # an empty source changes nothing
-    target = _read_touched(spark, target_path, partition_by, touched)
+    texts = [c for c in partition_by if source.schema[c].dataType == StringType()]
+    target = _read_touched(spark, target_path, partition_by, touched, texts)
     if target is None:
         # no touched partition exists yet: the merge result is the source itself
         if change == "audited":
@@ -302,20 +336,19 @@ def upsert_into(
         *[F.col(c).cast(source.schema[c].dataType) if c in source.columns else F.col(c) for c in target.columns]
     )
     if change == "upsert":
-        new = upsert(target, source.select(*target.columns), keys)
+        new = upsert(target, source.select(*target.columns), keys, match_nulls, newest_by)
     elif change == "insert_only":
         new = merge_insert_only(target, source.select(*target.columns), keys)
     elif change == "audited":
         new = merge_audited(target, source, keys, **merge_args)
     else:
         raise ValueError(f"unknown change {change!r}")
-    stage = f"{staging.rstrip('/')}/{uuid.uuid4().hex}" if staging else staging_path(spark)
-    write_partitions(new, stage, partition_by)
-    staged = spark.read.schema(new.schema).parquet(stage).select(*new.columns)
     if partition_by:
-        write_partitions(staged, target_path, partition_by)
+        # Replaced partitions are swapped in when the job commits, after they have been read.
+        write_partitions(new, target_path, partition_by)
     else:
-        staged.write.mode("overwrite").parquet(target_path)
+        new.write.parquet(f"{stage}/merged")
+        spark.read.schema(new.schema).parquet(f"{stage}/merged").write.mode("overwrite").parquet(target_path)
     return touched
 
 

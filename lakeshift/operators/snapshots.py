@@ -63,11 +63,11 @@ def commit(
         version = 0
     stamped = rows.select(
         "*",
-        F.lit(version).cast("bigint").alias("version"),
         ts_literal(committed_at).alias("committed_at"),
         F.lit(operation).alias("operation"),
     )
-    stamped.write.mode("append").partitionBy("version").parquet(_data(root))
+    # A commit that failed before its log row is repeated under the same number and replaces its rows.
+    stamped.write.mode("overwrite").parquet(f"{_data(root)}/version={version}")
     written = spark.read.parquet(f"{_data(root)}/version={version}").count()
     spark.range(1).select(
         F.lit(version).cast("bigint").alias("version"),
@@ -79,7 +79,7 @@ def commit(
 
 
 def _all_rows(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_data(root))
+    return spark.read.parquet(_data(root)).withColumn("version", F.col("version").cast("bigint"))
 
 
 def as_of_version(spark: SparkSession, root: str, version: int, keep_version_columns: bool = False) -> DataFrame:

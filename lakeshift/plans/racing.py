@@ -227,7 +227,8 @@ def ingest_results(
 
     The drop is deduplicated on (race, driver), then merged on
     (result_id, race_id): matches are replaced whole, the rest inserted.
-    Rerunning a drop leaves the table unchanged apart from ingestion_date.
+    Rows that a later drop has corrected stay, so rerunning any drop leaves the
+    table unchanged apart from ingestion_date.
     Fails if the merge key repeats after deduplication. Returns the race
     partitions the drop touched (None beyond the pruning bound).
     """
@@ -245,7 +246,7 @@ def upsert_results_drop(
 ) -> list[tuple] | None:
     """Deduplicate one drop's raw rows and upsert them into processed results."""
     rows = add_lineage(conform_results(drop).drop("file_date"), data_source, file_date, clock)
-    return upsert_into(spark, rows, layers.path("processed", "results"), RESULTS_KEYS, ["race_id"], staging=layers.staging)
+    return upsert_into(spark, rows, layers.path("processed", "results"), RESULTS_KEYS, ["race_id"], staging=layers.staging, newest_by="file_date")
 
 
 def drop_dates(spark: SparkSession, source_dir: str) -> list[str]:

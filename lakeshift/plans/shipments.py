@@ -72,7 +72,9 @@ def shipment_order(despatch: DataFrame, shipments: DataFrame, orders: DataFrame,
     """
     sm = shift_headers(shipments, as_of)
     sm = sm.select(*[F.col(c).alias(f"sm_{c}") for c in sm.columns])
-    lines = despatch.groupBy("shipment_id", "sku", "order_no", "routing_barcode").agg(
+    in_shift = sm.select("sm_shipment_id").distinct()
+    lines = despatch.join(in_shift, despatch["shipment_id"] == in_shift["sm_shipment_id"], "left_semi")
+    lines = lines.groupBy("shipment_id", "sku", "order_no", "routing_barcode").agg(
         F.sum("qty").alias("qty_sum"), F.count(F.lit(1)).alias("n_lines")
     )
     co = orders.filter(closed_between("create_time", window(as_of, 30, 1))).select(

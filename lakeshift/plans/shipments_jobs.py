@@ -89,7 +89,7 @@ def slot_ref_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     return s.slot_refs(read_shipments(spark, source_dir))
 
 
-def despatch_table_load(spark: SparkSession, source_dir: str, batch_size: int = 33_475) -> DataFrame:
+def despatch_table_load(spark: SparkSession, source_dir: str, batch_size: int = 8_085_579) -> DataFrame:
     """Stack the despatch extracts and recreate the despatch table from them in batches."""
     layers = Layers.fresh(spark, "despatch-load")
     stacked = stack_extracts([read_despatch(spark, source_dir)])

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.functions.columns import hour_band, minutes_between, percentage, strip_accents
@@ -62,8 +62,6 @@ TRIP_TYPES = [(1, "Street-hail"), (2, "Dispatch")]
 # Declared warehouse widths of the zone lookup's text columns.
 ZONE_WIDTHS = {"borough": 15, "zone": 50, "service_zone": 15}
 LOOKUP_ROW_BOUND = 1_000_000
-CALENDAR_START = "1900-01-01"
-CALENDAR_END = "2100-12-31"
 
 Period = tuple[str, str]
 
@@ -94,12 +92,15 @@ def _replace_periods(
     Requested periods with no rows are overwritten with an empty file, so a
     rebuilt month that is now empty ends up empty instead of keeping old data.
     """
-    rows.hint("rebalance", "year", "month").write.mode("overwrite").option(
+    seen = Observation()
+    counts = [F.count_if(period_filter([p])).alias(f"n{i}") for i, p in enumerate(periods or [])]
+    watched = rows.observe(seen, *counts) if counts else rows
+    watched.hint("rebalance", "year", "month").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("year", "month").parquet(path)
-    if periods is None:
+    if not periods:
         return
-    present = {(r[0], r[1]) for r in rows.select("year", "month").distinct().collect()}
+    present = {tuple(p) for i, p in enumerate(periods) if seen.get[f"n{i}"]}
     data_cols = [c for c in rows.columns if c not in ("year", "month")]
     for y, m in periods:
         if (y, m) not in present:
@@ -134,18 +135,6 @@ def read_silver(spark: SparkSession, path: str, periods: Sequence[Period] | None
 # ------------------------------------------------------------------ lookups
 
 
-def calendar(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
-    """One row per day: date, English weekday name, weekend flag."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date")
-    )
-    return days.select(
-        "date",
-        F.date_format("date", "EEEE").alias("day_name"),
-        F.when(F.dayofweek("date").isin(1, 7), "Y").otherwise("N").alias("weekend_ind"),
-    )
-
-
 def payment_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(PAYMENT_TYPES, "payment_type int, payment_type_desc string")
 
@@ -164,19 +153,22 @@ GOLD_DAILY_COLUMNS = [
 
 
 def enrich_trips(spark: SparkSession, silver: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips joined to borough, calendar day, payment and trip type descriptions.
+    """Trips with their calendar day, joined to borough, payment and trip type descriptions.
 
-    All four are inner joins: a trip with an unknown zone, a null payment or
+    All three are inner joins: a trip with an unknown zone, a null payment or
     a null trip type drops; a zone listed twice counts its trips twice.
     """
     z = bounded_broadcast(zones.select(F.col("location_id"), "borough"), LOOKUP_ROW_BOUND)
-    cal = bounded_broadcast(calendar(spark), LOOKUP_ROW_BOUND)
     pay = F.broadcast(payment_types(spark))
     tt = F.broadcast(trip_types(spark))
-    t = silver.withColumn("trip_date", F.to_date("lpep_pickup_datetime"))
+    t = silver.withColumn("trip_date", F.to_date("lpep_pickup_datetime")).where("trip_date IS NOT NULL").withColumns(
+        {
+            "day_name": F.date_format("trip_date", "EEEE"),
+            "weekend_ind": F.when(F.dayofweek("trip_date").isin(1, 7), "Y").otherwise("N"),
+        }
+    )
     return (
         t.join(z, t["pu_location_id"] == z["location_id"])
-        .join(cal, t["trip_date"] == cal["date"])
         .join(pay, "payment_type")
         .join(tt, "trip_type")
     )
@@ -240,12 +232,14 @@ def route_totals(silver: DataFrame) -> DataFrame:
 
 
 def publish_routes(spark: SparkSession, routes: DataFrame, gold_path: str, warehouse_path: str) -> DataFrame:
-    """Overwrite the gold route table by month, then load it into the warehouse table.
+    """Overwrite the whole gold route table, then load it into the warehouse table.
 
     The warehouse load appends the published rows and creates the table when
     it is absent; the rows are read back from gold, so the aggregation runs once.
     """
-    _replace_periods(spark, routes, gold_path, None)
+    routes.hint("rebalance", "year", "month").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("year", "month").parquet(gold_path)
     published = spark.read.schema(
         "pu_location_id INT, do_location_id INT, total_trip_count BIGINT, total_fare_amount DOUBLE, year STRING, month STRING"
     ).parquet(gold_path).select(*routes.columns)

@@ -10,30 +10,49 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshift.session import shared_root
 
 
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """None only for a missing or empty folder; any other failure is raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _as_text(spark: SparkSession, found: DataFrame | None, texts: Sequence[str], path: str, **options: str) -> DataFrame | None:
+    """Read again with the named partition columns as text, so that ``01`` does not become 1."""
+    if found is None or all(found.schema[c].dataType == StringType() for c in texts):
+        return found
+    fields = [StructField(f.name, StringType()) if f.name in texts else f for f in found.schema]
+    return spark.read.options(**options).schema(StructType(fields)).parquet(path)
+
+
+def try_read(spark: SparkSession, path: str, text_partitions: Sequence[str] = ()) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is none yet.
 
     One listing serves both the existence check and the read that follows.
     """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return _as_text(spark, _read_or_none(spark.read, path), text_partitions, path)
 
 
 _PLAIN_VALUE = re.compile(r"^[A-Za-z0-9_.+-]+$")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def read_partitions(spark: SparkSession, root: str, column: str, values: list) -> DataFrame | None:
+def read_partitions(
+    spark: SparkSession, root: str, column: str, values: list, text_partitions: Sequence[str] = ()
+) -> DataFrame | None:
     """Read only the ``column=value`` folders of a partitioned table.
 
     The folders are named with one brace glob, so only the table root is
@@ -51,10 +70,8 @@ def read_partitions(spark: SparkSession, root: str, column: str, values: list) -
     if not names:
         return None
     pattern = f"{root.rstrip('/')}/{column}={{{','.join(sorted(set(names)))}}}"
-    try:
-        return spark.read.option("basePath", root).parquet(pattern)
-    except AnalysisException:
-        return None
+    found = _read_or_none(spark.read.option("basePath", root), pattern)
+    return _as_text(spark, found, text_partitions, pattern, basePath=root)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

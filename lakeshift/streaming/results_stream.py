@@ -1,7 +1,7 @@
 """Result drops ingested as a stream.
 
 Drops land as files in a folder partitioned by ``file_date``. A file stream
-picks them up in arrival order, one file per micro-batch, and each batch is
+picks up all that has landed, and each batch is
 upserted into processed results exactly as the batch ingestion does it.
 Progress lives in the checkpoint folder: after a stop, a restart resumes
 after the last committed batch. A batch that failed midway is replayed
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshift.operators.changes import bounded_values
 from lakeshift.plans import racing
 from lakeshift.storage import Layers
 
@@ -31,8 +30,8 @@ def apply_batch(
     straddle two micro-batches is still deduplicated as one drop (and simply
     applied again, with the same result, by the later batch).
     """
-    dates = bounded_values(batch, ["file_date"], 10_000) or []
-    for (d,) in sorted(x for x in dates if x[0] is not None):
+    dates = [row[0] for row in batch.select("file_date").distinct().collect()]
+    for d in sorted(d for d in dates if d is not None):
         drop = spark.read.schema(racing.RESULTS_SCHEMA).parquet(landing).filter(F.col("file_date") == d)
         racing.upsert_results_drop(spark, drop, layers, d, clock=clock)
 
@@ -42,15 +41,14 @@ def start(
     landing: str,
     layers: Layers,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     clock: datetime | None = None,
 ) -> StreamingQuery:
     """Start the ingestion stream; it processes what has landed, then stops."""
-    drops = (
-        spark.readStream.schema(racing.RESULTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(racing.RESULTS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    drops = reader.parquet(landing)
     return (
         drops.writeStream.foreachBatch(lambda batch, _epoch: apply_batch(spark, batch, landing, layers, clock))
         .option("checkpointLocation", checkpoint)

@@ -30,7 +30,7 @@ def daily_summary(spark: SparkSession, stream: DataFrame, zones: DataFrame) -> D
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, gold_path: str, staging: str) -> None:
-    upsert_into(spark, batch, gold_path, GOLD_KEYS, ["year", "month"], staging=staging)
+    upsert_into(spark, batch, gold_path, GOLD_KEYS, ["year", "month"], staging=staging, match_nulls=True)
 
 
 def start(
@@ -40,10 +40,13 @@ def start(
     gold_path: str,
     checkpoint: str,
     staging: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the summary stream; it processes what has landed, then stops."""
-    arriving = spark.readStream.schema(trips.TRIPS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    reader = spark.readStream.schema(trips.TRIPS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    arriving = reader.parquet(landing)
     return (
         daily_summary(spark, arriving, zones)
         .writeStream.outputMode("update")

@@ -16,7 +16,7 @@ def test_gold_daily_broadcasts_every_lookup(spark, source_dir, capsys):
     silver = trips.silver_rows(trips.read_trips(spark, source_dir), [("2020", "01")])
     plan = plan_of(trips.gold_daily(trips.enrich_trips(spark, silver, trips.read_zones(spark, source_dir))), capsys)
     tree = plan.split("\n\n")[0]
-    assert tree.count("BroadcastHashJoin") == 4
+    assert tree.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in plan and "Cartesian" not in plan and "BatchEvalPython" not in plan
     assert "EqualTo(month,01)" in plan
 
@@ -28,13 +28,15 @@ def test_silver_read_prunes_partitions(spark, source_dir, capsys):
     assert "PartitionFilters" in plan and "(month#" in plan.split("PartitionFilters")[1].split("\n")[0]
 
 
-def test_shipment_order_aggregates_lines_before_joining(spark, source_dir, capsys):
+def test_shipment_order_filters_lines_before_grouping(spark, source_dir, capsys):
     so = shipments.shipment_order(
         shipments_jobs.read_despatch(spark, source_dir), shipments_jobs.read_shipments(spark, source_dir), shipments_jobs.read_orders(spark, source_dir)
     )
     plan = plan_of(so, capsys)
-    # despatch quantities are summed map-side (partial aggregate) before any join
-    assert "partial_sum(qty" in plan and "partial_count(1)" in plan
+    tree = plan.split("\n\n")[0]
+    below = tree[tree.index("LeftSemi") :]
+    below = below[: below.index("Scan")]  # from the semi-join down to the despatch lines
+    assert "partial_sum(qty" in plan and "Aggregate" not in below and "Exchange" not in below
     assert "Cartesian" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
