@@ -732,9 +732,11 @@ def ingest_fact(
     """Upsert one dated folder of a fact feed into the processed layer.
 
     Renamed to snake case, stamped with lineage, merged on the feed's key and
-    partitioned by race; fails if the key repeats within the drop.
+    partitioned by race. Exact repeats count once, and rows that a later drop has
+    corrected stay; fails if a key comes with different values within the drop.
     """
     _, _, renames, keys = FACT_FEEDS[feed]
     rows = read_feed(spark, path, feed).select(*[F.col(a).alias(b) for a, b in renames.items()])
-    rows = add_lineage(rows, data_source, file_date, clock)
-    return upsert_into(spark, rows, layers.path("processed", feed), keys, ["race_id"], staging=layers.staging)
+    rows = add_lineage(rows.distinct(), data_source, file_date, clock)
+    path = layers.path("processed", feed)
+    return upsert_into(spark, rows, path, keys, ["race_id"], staging=layers.staging, newest_by="file_date")
