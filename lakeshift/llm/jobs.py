@@ -30,6 +30,7 @@ VOCABULARY = "word_bpe_49k.json"
 FIRST_CAPTURE = "2024-01-01 00:00:00"
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
+NEAR_PERCENT = 85
 
 
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def packed_sequences(spark: SparkSession, source_dir: str, vocabulary_dir: str |
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the component of near copies that it belongs to."""
-    return near_dedup.near_duplicates(raw_table(spark, source_dir, "documents"))
+    return near_dedup.near_duplicates(raw_table(spark, source_dir, "documents"), NEAR_PERCENT)
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

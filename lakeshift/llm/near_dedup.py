@@ -2,9 +2,9 @@
 
 A document is its set of five-word shingles, and its signature holds the smallest hash of the set under
 each of COORDINATES hash functions. Documents are posted under their coordinate-value pairs. A pair of
-documents is a candidate when MATCHES coordinates agree, so each document needs posting only under its
-rarest pairs (the prefix), and one that shares fewer than MATCHES pairs with anyone is skipped. For sets of
-similarity 0.85 the chance of fewer matches is below one in a million.
+documents is a candidate when enough coordinates agree, so each document needs posting only under its
+rarest pairs (the prefix), and one that shares fewer pairs with others is skipped. The number asked for follows
+from the similarity: a pair that has it falls short with a chance below MISS.
 
 Copies with equal sets are folded first. Posting lists tie documents into clusters without listing pairs;
 within a cluster, matches are counted and links confirmed on full sets, and only the links that join
@@ -14,7 +14,8 @@ hold two tiles of it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +27,32 @@ from lakeshift.llm.tables import stored
 from lakeshift.llm.wordhash import mix, shingles, slices, words
 
 COORDINATES = 48
-MATCHES = 27
-PERCENT = 85
+MISS = 1e-6
+PERCENT = 80
 TILE_DOCS = 1000
 SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, pairs array<long>"
 _RANDOM = np.random.default_rng(5).integers(1, 1 << 63, (COORDINATES, 2), np.uint64)
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates in which a pair of at least this similarity agrees, but for a chance below MISS."""
+    alike, below = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        below += comb(COORDINATES, matches) * alike**matches * (1 - alike) ** (COORDINATES - matches)
+        if below > MISS:
+            return matches
+    return COORDINATES
+
+
 def signatures(flat: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Coordinate-value pairs, one row per set; ``firsts`` are the starts of the non-empty sets in ``flat``."""
+    """Coordinate-value pairs, one row per set; ``firsts`` are the starts of the non-empty sets in ``flat``.
+
+    Each coordinate hashes all 64 bits its own way, so a value tells its coordinate too, and unrelated sets
+    do not meet by chance however many there are.
+    """
     out = np.empty((len(firsts), COORDINATES), np.int64)
     for k, (mask, factor) in enumerate(_RANDOM):
-        values = ((flat ^ mask) * (factor | np.uint64(1))) >> np.uint64(32)
-        out[:, k] = np.minimum.reduceat(values, firsts).astype(np.int64) | (k << 32)
+        out[:, k] = np.minimum.reduceat((flat ^ mask) * (factor | np.uint64(1)), firsts).view(np.int64)
     return out
 
 
@@ -62,33 +76,33 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _clusters(sketches: DataFrame) -> DataFrame:
+def _clusters(sketches: DataFrame, matches: int) -> DataFrame:
     """(node, root): documents tied by posting lists of their prefixes."""
     posted = stored(sketches.select("doc_id", F.explode("pairs").alias("pair")), "coordinate-pairs")
     common = stored(posted.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1"), "common-pairs")
     own = posted.join(common, "pair").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("n", "pair"))).alias("own"))
-    prefix = F.expr(f"slice(own, 1, size(own) - {MATCHES - 1})")
+    prefix = F.expr(f"slice(own, 1, size(own) - {matches - 1})")
     lists = stored(
-        own.where(F.size("own") >= MATCHES).select("doc_id", F.explode(prefix).alias("p")).select("doc_id", "p.pair"), "postings"
+        own.where(F.size("own") >= matches).select("doc_id", F.explode(prefix).alias("p")).select("doc_id", "p.pair"), "postings"
     )
     heads = lists.groupBy("pair").agg(F.min("doc_id").alias("head"))
     return connected(lists.join(heads, "pair").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
 
 
-def spanning_links(sets: list[np.ndarray], pairs: np.ndarray) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], pairs: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between similar sets that join what is not joined yet: a spanning forest of all links."""
-    sizes = np.array([len(s) for s in sets])
+    sizes, matches = np.array([len(s) for s in sets]), least_matches(percent)
     apart, links = np.arange(len(sets)), []
     while len(apart):
         reached, apart = [int(apart[0])], apart[1:]
         while reached and len(apart):
             one = reached.pop()
-            near = (pairs[apart] == pairs[one]).sum(axis=1) >= MATCHES
+            near = (pairs[apart] == pairs[one]).sum(axis=1) >= matches
             for k in np.flatnonzero(near):
                 other = int(apart[k])
                 both = sizes[one] + sizes[other]
                 shared = both - len(np.union1d(sets[one], sets[other]))
-                near[k] = 100 * shared >= PERCENT * (both - shared)
+                near[k] = 100 * shared >= percent * (both - shared)
             found = apart[near].tolist()
             links += [(one, other) for other in found]
             reached += found
@@ -96,29 +110,32 @@ def spanning_links(sets: list[np.ndarray], pairs: np.ndarray) -> list[tuple[int,
     return links
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links of each unit; rows of a unit come one after another."""
 
     def links(ids: list, sets: list, pairs: list) -> pa.RecordBatch:
-        found = spanning_links(sets, np.array(pairs)) if len(ids) > 1 else []
+        found = spanning_links(sets, np.array(pairs), percent) if len(ids) > 1 else []
         columns = [pa.array([ids[link[side]] for link in found], pa.int64()) for side in (0, 1)]
         return pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
-    unit, held = None, ([], [], [])
-    for part in (p for batch in batches for p in slices(batch, "text")):
-        hashes, limits = words(part.column("text"))
-        rows = zip(part.column("unit").to_pylist(), part.column("doc_id").to_pylist(), part.column("pairs"), limits, limits[1:])
-        for own, doc_id, pairs, a, b in rows:
-            if own != unit:
-                yield links(*held)
-                unit, held = own, ([], [], [])
-            for column, value in zip(held, (doc_id, shingles(hashes[a:b]), pairs.values.to_numpy())):
-                column.append(value)
-    yield links(*held)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unit, held = None, ([], [], [])
+        for part in (p for batch in batches for p in slices(batch, "text")):
+            hashes, limits = words(part.column("text"))
+            rows = zip(part.column("unit").to_pylist(), part.column("doc_id").to_pylist(), part.column("pairs"), limits, limits[1:])
+            for own, doc_id, pairs, a, b in rows:
+                if own != unit:
+                    yield links(*held)
+                    unit, held = own, ([], [], [])
+                for column, value in zip(held, (doc_id, shingles(hashes[a:b]), pairs.values.to_numpy())):
+                    column.append(value)
+        yield links(*held)
+
+    return run
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Link documents whose shingle sets have a similarity of at least 0.85 and find their components.
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Link documents whose shingle sets are at least ``percent`` % similar and find their components.
 
     Takes ``doc_id`` (unique) and ``text``. Returns doc_id, n_shingles, component_id (the smallest doc_id that
     links reach) and kept. A text of one to four words is one shingle; null, empty and blank texts have none
@@ -133,7 +150,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same_set = ["n_shingles", "set_a", "set_b"]
     firsts = all_sketches.join(folded.withColumnRenamed("first_id", "doc_id"), [*same_set, "doc_id"]).select("doc_id", "pairs")
 
-    clusters = stored(_clusters(firsts), "clusters")
+    clusters = stored(_clusters(firsts, least_matches(percent)), "clusters")
     tiles = clusters.groupBy("root").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("tiles"))
     placed = clusters.join(tiles, "root").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     # A tile meets every other one once; a cluster of one tile is one unit.
@@ -145,7 +162,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     texts = docs.join(clusters.select(F.col("node").alias("doc_id")), "doc_id").join(all_sketches.select("doc_id", "pairs"), "doc_id")
     members = texts.join(units, "doc_id").select(F.concat_ws(":", "u.root", "u.i", "u.j").alias("unit"), "doc_id", "text", "pairs")
-    links = members.repartition("unit").sortWithinPartitions("unit").mapInArrow(_confirm, "a long, b long")
+    links = members.repartition("unit").sortWithinPartitions("unit").mapInArrow(_confirm(percent), "a long, b long")
 
     roots = stored(connected(links), "components")
     return (

@@ -52,8 +52,9 @@ class WordTokens:
 
     def _split(self, word: bytes) -> tuple[bytes, bytes]:
         stem = word.rstrip(MARKS)
-        if b"<|" in word or not stem or not stem.decode("utf-8", "replace")[-1].isalnum():
-            return word, b""  # special tokens end in marks of their own
+        # Special tokens end in marks of their own, and a lower-cased letter may end in a combining mark.
+        if b"<|" in word or not stem or not stem.decode("utf-8", "replace").lower()[-1].isalnum():
+            return word, b""
         return stem.lower(), word[len(stem) :]
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:

@@ -3,8 +3,8 @@
 Vectors get one more component that makes all candidates equally long, which turns the largest inner product
 into the nearest neighbour. Queries are grouped by their nearest pivot. Summaries of the candidates near each
 pivot (the k smallest distances) bound how far any query of a group must look, and a candidate is sent only
-to the groups whose bound it can meet. Each group's candidates are dealt over tasks of bounded size that solve
-their part exactly; the best of all parts are the result.
+to the groups whose bound it can meet. Each group's queries are cut into blocks and its candidates into parts;
+a task of bounded size solves one part for one block exactly, and the best of all parts are the result.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from lakeshift.llm.tables import stored
 GROUP_QUERIES = 1000
 MAX_PIVOTS = 256
 PART_VECTORS = 50_000
+BLOCK_QUERIES = 20_000
 # Distances are compared with this much room for rounding.
 SLACK = 1e-6
 
@@ -95,19 +96,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each task's queries' largest and candidates' k + 1 smallest distances to each pivot."""
-        reach, near = np.zeros(len(pivots)), np.full((len(pivots), k + 1), np.inf)
+        reach, near, asked = np.zeros(len(pivots)), np.full((len(pivots), k + 1), np.inf), np.zeros(len(pivots), np.int64)
         for batch in batches:
             v, asks = _matrix(batch.column("v"), width), batch.column("is_query").to_numpy(zero_copy_only=False)
             if asks.any():
                 own = _distances(v[asks], np.zeros(asks.sum()), pivots)
                 np.maximum.at(reach, own.argmin(axis=1), own.min(axis=1))
+                asked += np.bincount(own.argmin(axis=1), minlength=len(pivots))
             both = np.concatenate([near, _distances(v, lifted(v), pivots).T], axis=1)
             near = np.partition(both, k, axis=1)[:, : k + 1]
-        columns = [pa.array(range(len(pivots)), pa.int32()), pa.array(reach), pa.array(list(near), pa.list_(pa.float64()))]
-        yield pa.RecordBatch.from_arrays(columns, names=["pivot", "reach", "near"])
+        columns = [
+            pa.array(range(len(pivots)), pa.int32()), pa.array(reach), pa.array(list(near), pa.list_(pa.float64())), pa.array(asked)
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["pivot", "reach", "near", "asked"])
 
-    summary = vectors.mapInArrow(summarise, "pivot int, reach double, near array<double>").groupBy("pivot").agg(
-        F.max("reach").alias("reach"),
+    summary = vectors.mapInArrow(summarise, "pivot int, reach double, near array<double>, asked long").groupBy("pivot").agg(
+        F.max("reach").alias("reach"), F.sum("asked").alias("asked"),
         F.slice(F.array_sort(F.flatten(F.collect_list(F.slice("near", 1, k + 1)))), k + 1, 1)[0].alias("far"),
     ).orderBy("pivot").toPandas()
     reach = summary["reach"].to_numpy()
@@ -132,10 +136,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     schema, parts = "vec_id long, v array<long>, pivot int", max(1, -(-size["all"] // PART_VECTORS))
     if not len(pivots):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    blocks = F.array(*(F.lit(max(1, -(-int(n) // BLOCK_QUERIES))) for n in summary["asked"]))[F.col("pivot")].cast("long")
     data = vectors.mapInArrow(replicate, schema).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-    asked = vectors.where("is_query").mapInArrow(assign, schema)
+    data = data.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    asked = vectors.where("is_query").mapInArrow(assign, schema).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    keys = "pivot", "part"
+    keys = "pivot", "part", "block"
     found = asked.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInPandas(
         lambda queries, own: _best(queries, own, width, k), "query_id long, vec_id long, score long"
     )

@@ -48,7 +48,8 @@ def test_exact_duplicates(docs, texts):
         assert tuple(row)[1:] == (first, normal.count(text), first == row["doc_id"], hashlib.sha256(text.encode()).hexdigest())
 
 
-def test_near_duplicates(docs, texts):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates(docs, texts, percent):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         width = min(5, len(words))
@@ -58,10 +59,10 @@ def test_near_duplicates(docs, texts):
     root = list(range(len(sets)))
     for a in range(len(sets)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = [new if r == old else r for r in root]
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_dedup.near_duplicates(docs).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_dedup.near_duplicates(docs, percent).collect()}
     assert found == {i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
     assert len(set(root)) <= len(sets) - 5
 
@@ -129,7 +130,7 @@ def test_words_tokenise_like_whole_texts():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    text = "Don't STOP\t<|endoftext|> x<|endoftext|>y <|ENDOFTEXT|> é ́a ΟΔΟΣ. \x1cab\x85c\xa0d 12 345».. (a)! ½, 'S"
+    text = "Don't STOP\t<|endoftext|> x<|endoftext|>y <|ENDOFTEXT|> é ́a ΟΔΟΣ. \x1cab\x85c\xa0d 12 345».. (a)! ½, 'S İ. İ"
     whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert np.frombuffer(next(packing.word_tokens(path).ids([text.encode()])), "<u4").tolist() == whole
 

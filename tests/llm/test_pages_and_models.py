@@ -57,7 +57,8 @@ def test_unjudged_pages_follow_their_template(spark):
 
 
 def test_top_k(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "GROUP_QUERIES", 3)
+    for name, small in (("GROUP_QUERIES", 3), ("BLOCK_QUERIES", 2), ("PART_VECTORS", 40)):
+        monkeypatch.setattr(vector_search, name, small)
     rng = np.random.default_rng(0)
     data = rng.normal(size=(160, 6)) + 3 * rng.integers(0, 4, (160, 1))
     rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(200, data[3].tolist()), (201, None), (202, [1.0, None]), (203, [float("nan")] * 6)]
