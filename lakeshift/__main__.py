@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lakeshift.plans import profiles_jobs, racing_jobs, results_history, shipments_jobs, trips_jobs
+from lakeshift.plans import profiles_jobs, race_laps, racing_jobs, results_history, shipments_jobs, trips_jobs
 
-MODULES = (racing_jobs, results_history, trips_jobs, profiles_jobs, shipments_jobs)
+MODULES = (racing_jobs, race_laps, results_history, trips_jobs, profiles_jobs, shipments_jobs)
 
 
 def available_jobs() -> dict:

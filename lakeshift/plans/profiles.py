@@ -21,11 +21,13 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshift.functions.columns import whole_number
 from lakeshift.operators.relational import skew_safe_full_join, top_n_per_group
+from lakeshift.sources.files import read_json_lines
 from lakeshift.storage import raw_table
 
 # Read every value as text: quoted and bare numbers both keep their digits,
@@ -58,18 +60,12 @@ def read_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_table(spark, source_dir, "preferences", PREFERENCES_SCHEMA)
 
 
-def read_purchase_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw purchase export files as (file_name, doc): one JSON document per line."""
-    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("doc"))
-
-
 def read_preference_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Preference documents (JSON lines), keeping whatever extra fields they carry."""
-    docs = spark.read.option("mode", "PERMISSIVE").json(path)
-    wanted = {"cartId": "string", "preferredProducts": "array<int>", "userId": "int"}
-    for name, typ in wanted.items():
-        docs = docs.withColumn(name, F.col(name).cast(typ) if name in docs.columns else F.lit(None).cast(typ))
-    return docs
+    """Cart documents (JSON lines) in declared types; fields that nobody declared follow with inferred ones."""
+    declared = StructType.fromDDL(PREFERENCES_SCHEMA)
+    found = spark.read.json(path).schema
+    extra = [field for field in found if field.name not in declared.names]
+    return read_json_lines(spark, path, StructType([*declared, *extra]))
 
 
 def parse_purchases(purchases: DataFrame) -> DataFrame:
@@ -166,15 +162,9 @@ def merged_profiles(purchases: DataFrame, preferences: DataFrame, stage_dir: str
     ).filter(F.col("productId").isNotNull())
 
 
-def profile_rows(merged: DataFrame) -> DataFrame:
-    """The warehouse profile shape of the merged rows."""
-    return merged.select(
-        F.col("userId").alias("UserId"),
-        F.col("productId").alias("ProductId"),
-        F.col("itemsPurchasedLast12Months").alias("ItemsPurchasedLast12Months"),
-        F.col("isTopProduct").alias("IsTopProduct"),
-        F.col("isPreferredProduct").alias("IsPreferredProduct"),
-    )
+def profile_rows(merged: DataFrame, *extra: str | Column) -> DataFrame:
+    """The warehouse profile shape of the merged rows, followed by ``extra`` columns."""
+    return merged.select(*[F.col(c[0].lower() + c[1:]).alias(c) for c in PROFILE_COLUMNS], *extra)
 
 
 def load_profiles(
@@ -185,17 +175,18 @@ def load_profiles(
     lake_path: str,
     stage_dir: str | None = None,
 ) -> DataFrame:
-    """Truncate and load the warehouse profile table, then write the same rows to the lake.
+    """Truncate and load the lake and the warehouse profile table, each with its own columns.
 
-    The merge runs once: the lake copy is read back from the warehouse
-    table. Fails when the purchase export holds no documents.
+    The merge runs once: the lake table keeps both source keys, and the warehouse table takes its five columns
+    from there. Returns the warehouse table. Fails when the purchase export holds no documents.
     """
     if purchases.isEmpty():
         raise NoPurchaseFilesError("no purchase documents found")
-    profile_rows(merged_profiles(purchases, preferences, stage_dir)).write.mode("overwrite").parquet(warehouse_path)
-    loaded = spark.read.parquet(warehouse_path)
-    loaded.write.mode("overwrite").parquet(lake_path)
-    return loaded
+    merged = merged_profiles(purchases, preferences, stage_dir)
+    lake = profile_rows(merged, "visitorId", F.col("preferredProductId").alias("preferredProducts"))
+    lake.write.mode("overwrite").parquet(lake_path)
+    spark.read.parquet(lake_path).select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(warehouse_path)
+    return spark.read.parquet(warehouse_path)
 
 
 def write_lake_profiles(
@@ -235,3 +226,34 @@ def top_products_overall(selected: DataFrame, k: int = 5) -> DataFrame:
         .orderBy(F.col("Total").desc_nulls_last(), F.col("ProductId").asc())
         .limit(k)
     )
+
+
+def product_interest(purchases: DataFrame, preferences: DataFrame) -> DataFrame:
+    """How many shoppers buy, prefer and review each product.
+
+    Repeated documents count once. Rows are reduced per product and shopper first, so counting distinct shoppers of
+    a very popular product needs no list of them. A review date that is no calendar date is ignored.
+    """
+    bought = purchase_items(purchases.dropDuplicates(["doc"])).select(
+        "product_id", F.col("visitor_id").alias("person"), F.lit(True).alias("buys"), "items"
+    )
+    carts = preferences.distinct()
+    liked = carts.select(F.explode("preferredProducts").alias("product_id"), F.col("userId").alias("person"), F.lit(True).alias("likes"))
+    day = F.when(F.col("r.reviewDate").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("r.reviewDate").try_cast("date"))
+    reviewed = carts.select(F.explode("productReviews").alias("r")).select(
+        F.col("r.productId").alias("product_id"), F.lit(1).alias("reviews"), day.alias("last_review")
+    )
+    rows = bought.unionByName(liked, True).unionByName(reviewed, True).where("product_id IS NOT NULL")
+    people = rows.groupBy("product_id", "person").agg(
+        F.max("buys").alias("buys"), F.max("likes").alias("likes"), F.sum("items").alias("items"),
+        F.sum("reviews").alias("reviews"), F.max("last_review").alias("last_review"),
+    )
+    known = F.col("person").isNotNull()
+    return people.groupBy("product_id").agg(
+        F.count_if(known & F.col("buys")).alias("buyers"),
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items"),
+        F.count_if(known & F.col("likes")).alias("fans"),
+        F.count_if(known & F.col("buys") & F.col("likes")).alias("buying_fans"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
+        F.max("last_review").alias("last_review"),
+    )

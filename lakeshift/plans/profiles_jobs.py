@@ -67,3 +67,22 @@ def top_products_overall(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("ProductId", "Total").orderBy(
         F.col("Total").desc_nulls_last(), F.col("ProductId").asc()
     )
+
+
+def profile_publish_sinks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The merged profiles as read back from the warehouse and from the lake; ``sink`` tells which."""
+    layers = Layers.fresh(spark, "profile-sinks")
+    lake = layers.path("lake", "user_profiles")
+    warehouse = p.load_profiles(
+        spark, p.read_purchases(spark, source_dir), p.read_preferences(spark, source_dir),
+        layers.path("warehouse", "user_top_product_purchases"), lake, layers.staging,
+    )
+    both = warehouse.withColumn("sink", F.lit("warehouse")).unionByName(
+        spark.read.parquet(lake).withColumn("sink", F.lit("lake")), allowMissingColumns=True
+    )
+    return both.select("sink", *p.PROFILE_COLUMNS, "visitorId", "preferredProducts")
+
+
+def product_interest_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers, fans and reviews of every product."""
+    return p.product_interest(p.read_purchases(spark, source_dir), p.read_preferences(spark, source_dir))

@@ -22,8 +22,9 @@ Scale notes
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.functions.columns import full_name, ts_literal
@@ -740,3 +741,58 @@ def ingest_fact(
     rows = add_lineage(rows.distinct(), data_source, file_date, clock)
     path = layers.path("processed", feed)
     return upsert_into(spark, rows, path, keys, ["race_id"], staging=layers.staging, newest_by="file_date")
+
+
+# ------------------------------------------------------------------ championship by round
+
+
+def title_race(race_results: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Every driver's points, wins, rank and gap to the leader after each round of a season.
+
+    ``rounds`` gives race_id and round; races without one are left out. Drivers of a season appear in all of its
+    rounds, also in those they missed. Rows are summed per driver and round first; the windows run over one season's
+    rounds or drivers.
+    """
+    rows = race_results.join(rounds.where("round IS NOT NULL"), "race_id")
+    scored = rows.groupBy("race_year", "round", "driver_name").agg(
+        F.sum(F.col("points").cast("double")).alias("points"), F.count_if(F.col("position") == 1).alias("wins")
+    )
+    table = scored.select("race_year", "round").distinct().join(scored.select("race_year", "driver_name").distinct(), "race_year")
+    so_far = Window.partitionBy("race_year", "driver_name").orderBy("round")
+    after = Window.partitionBy("race_year", "round")
+    sums = table.join(scored, ["race_year", "round", "driver_name"], "left").select(
+        "race_year", "round", "driver_name",
+        F.coalesce(F.sum("points").over(so_far), F.lit(0.0)).alias("points_so_far"),
+        F.coalesce(F.sum("wins").over(so_far), F.lit(0)).alias("wins_so_far"),
+    )
+    ranked = rank_within(sums, ["race_year", "round"], [F.desc("points_so_far"), F.desc("wins_so_far")])
+    return ranked.withColumn("gap_to_leader", F.max("points_so_far").over(after) - F.col("points_so_far"))
+
+
+# ------------------------------------------------------------------ tables by name
+
+PUBLISHED = {"processed": (*DIMENSIONS, "results"), "presentation": PRESENTATION_STEPS}
+
+
+def publish_tables(spark: SparkSession, layers: Layers, season: int) -> DataFrame:
+    """Publish both layers as managed tables, with one season's race results as a table of their own.
+
+    Databases that do not exist yet are created below the layers' root; tables are replaced. Returns database_name,
+    table_name and row_count of every table, read by name.
+    """
+    for database, tables in PUBLISHED.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{layers.path('tables', database)}'")
+        for table in tables:
+            read_layer(spark, layers.path(database, table)).write.mode("overwrite").saveAsTable(f"{database}.{table}")
+    spark.sql("DROP TABLE IF EXISTS presentation.race_results_season")
+    spark.sql(
+        "CREATE TABLE presentation.race_results_season USING parquet AS "
+        f"SELECT * FROM presentation.race_results WHERE race_year = {int(season)}"
+    )
+    names = [(d, t) for d, tables in PUBLISHED.items() for t in tables] + [("presentation", "race_results_season")]
+    counts = [
+        spark.table(f"{d}.{t}").agg(F.count("*").alias("row_count"))
+        .select(F.lit(d).alias("database_name"), F.lit(t).alias("table_name"), "row_count")
+        for d, t in names
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -198,3 +198,16 @@ def nationalities_many_drivers(spark: SparkSession, source_dir: str, threshold:
         .filter(F.col("driver_count") > threshold)
         .orderBy("nationality")
     )
+
+
+def title_race_by_round(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The championship after each round of every season."""
+    rounds = r.read_raw(spark, source_dir, "races", r.RACES_SCHEMA).select(F.col("raceId").alias("race_id"), "round")
+    return r.title_race(race_results(spark, source_dir), rounds)
+
+
+def layer_tables_refresh(spark: SparkSession, source_dir: str, season: int = 2020) -> DataFrame:
+    """Rebuild both layers from all drops and publish them as tables that can be queried by name."""
+    layers = Layers.fresh(spark, "layer-tables")
+    r.run_drops(spark, source_dir, layers)
+    return r.publish_tables(spark, layers, season)

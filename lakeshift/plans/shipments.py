@@ -263,3 +263,30 @@ def slot_refs(shipments: DataFrame) -> DataFrame:
 def fill_order_departments(orders: DataFrame, headers: DataFrame) -> DataFrame:
     """Each order takes its department from the header lookup; nothing is inserted."""
     return merge_update_only(orders, headers.select("order_no", "tdept"), "order_no", "tdept")
+
+
+def order_status(orders: DataFrame, despatch: DataFrame, shipments: DataFrame) -> DataFrame:
+    """What has been despatched for each order, on how many shipments, what is open and how long it took.
+
+    One row per order number. Lines that overlapping extracts repeat count once. A line is open while its shipment is
+    unknown or not closed. ``lead_hours`` runs from the order's creation to its last closing. Lines are summed per
+    order and shipment before they meet the shipments, so a hot order or shipment stays small.
+    """
+    closed = shipments.groupBy("shipment_id").agg(F.max("closed_at").alias("closed_at"))
+    lines = despatch.distinct().groupBy("order_no", "shipment_id").agg(F.count("*").alias("lines"), F.sum("qty").alias("qty"))
+    done = lines.join(closed, "shipment_id", "left").groupBy("order_no").agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("qty").alias("qty"),
+        F.count("shipment_id").alias("shipment_count"),
+        F.sum(F.when(F.col("closed_at").isNull(), F.col("lines"))).alias("open_lines"),
+        F.max("closed_at").alias("last_closed_at"),
+    )
+    created = orders.groupBy("order_no").agg(F.min("create_time").alias("created_at"))
+    micros = [F.unix_micros(F.col(c).cast("timestamp")) for c in ("last_closed_at", "created_at")]
+    return created.join(done, "order_no", "left").select(
+        "order_no",
+        "created_at",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("line_count", "qty", "shipment_count", "open_lines")],
+        "last_closed_at",
+        ((micros[0] - micros[1]) / 3.6e9).alias("lead_hours"),
+    )

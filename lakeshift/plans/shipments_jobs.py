@@ -96,3 +96,8 @@ def despatch_table_load(spark: SparkSession, source_dir: str, batch_size: int =
     return load_table_in_batches(spark, stacked, layers.path("warehouse", "tbl_stock_despatch"), batch_size).select(
         "id", "item_id", "sku", "order_no", "physical_stock_id", "routing_barcode", "qty", "shipment_id"
     )
+
+
+def order_despatch_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer order with what has been despatched for it."""
+    return s.order_status(read_orders(spark, source_dir), read_despatch(spark, source_dir), read_shipments(spark, source_dir))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.columns import hour_band, minutes_between, percentage, strip_accents
 from lakeshift.operators.relational import bounded_broadcast, column_widths, describe_numeric, find_duplicate_keys
+from lakeshift.sources.files import read_csv, read_json_text, read_partitioned, with_path_parts
 from lakeshift.storage import raw_table
 
 TRIPS_SCHEMA = (
@@ -443,3 +444,50 @@ def promote_to_silver(spark: SparkSession, bronze: DataFrame, silver_path: str)
     """Rebuild a lookup as Parquet at a fixed silver location, replacing earlier files."""
     bronze.write.mode("overwrite").parquet(silver_path)
     return spark.read.parquet(silver_path)
+
+
+# ------------------------------------------------------------------ labelled trips and CSV folders
+
+
+def read_payment_types(spark: SparkSession, path: str) -> DataFrame:
+    """(code, description) from a text file with one JSON object per line."""
+    return read_json_text(spark, path).select(F.from_json("doc", "code INT, description STRING").alias("d")).select("d.*")
+
+
+def read_trip_types(spark: SparkSession, path: str) -> DataFrame:
+    """(code, description) from tab-separated text without a header."""
+    return read_csv(spark, path, "code INT, description STRING", header=False, sep="\t")
+
+
+def label_trips(trips: DataFrame, zones: DataFrame, payments: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Every trip with boroughs, zones, payment and trip type in words; an unknown code gives null.
+
+    A code listed more than once takes its least entry, so no trip is repeated. All lookups are small and are
+    broadcast behind a bound.
+    """
+    order = [F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("name")).alias(c) for c in ("borough", "zone")]
+    places = zones.groupBy("location_id").agg(F.min(F.struct(*order)).alias("z"))
+    out = trips
+    for end, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
+        named = places.select(
+            F.col("location_id").alias(f"_{end}"), F.col("z.borough.name").alias(f"{end}_borough"), F.col("z.zone.name").alias(f"{end}_zone")
+        )
+        out = out.join(bounded_broadcast(named, LOOKUP_ROW_BOUND), F.col(column) == F.col(f"_{end}"), "left")
+    for name, codes, column in (("payment", payments, "payment_type"), ("trip_kind", kinds, "trip_type")):
+        named = codes.groupBy(F.col("code").alias(f"_{name}")).agg(F.min("description").alias(name))
+        out = out.join(bounded_broadcast(named, LOOKUP_ROW_BOUND), F.col(column) == F.col(f"_{name}"), "left")
+    return out.select(
+        "lpep_pickup_datetime", "lpep_dropoff_datetime", "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone",
+        "payment", "trip_kind", "trip_distance", "total_amount", "year", "month",
+    )
+
+
+def load_csv_tree(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Load every CSV file below ``root`` into one bronze table at ``path``, replacing it.
+
+    Files have a header and lie in ``year=.../month=...`` folders at any depth; both names stay text.
+    """
+    columns = TRIPS_SCHEMA.partition(", year ")[0]
+    files = with_path_parts(read_csv(spark, root, columns, recursive=True), "/year=([^/]+)/month=([^/]+)/", ["year", "month"])
+    files.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    return read_partitioned(spark, path, TRIPS_SCHEMA)

@@ -16,6 +16,7 @@ from lakeshift.session import build_session
 PROJECT_TABLES = (
     "circuits", "constructors", "drivers", "races", "results", "zones", "trips", "purchases",
     "preferences", "customer_orders", "shipments", "despatch_lines", "orders", "customer", "nation",
+    "pit_stops", "lap_times", "qualifying",
 )
 
 

@@ -19,7 +19,7 @@ from tests.compare import assert_same_rows
     [
         "shipment_order", "load_unit_allocation", "multi_site_shipments", "pick_crossdock_split",
         "shipment_sku_repeats", "despatch_shift_count", "shipment_flags_update", "sbs_truck_shipments",
-        "load_unit_classes", "slot_ref_fill", "despatch_table_load",
+        "load_unit_classes", "slot_ref_fill", "despatch_table_load", "order_despatch_status",
     ],
 )
 def test_reports(spark, source_dir, duck, name):
