@@ -17,17 +17,18 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Takes long columns ``a`` and ``b``; loops and repeated edges are allowed. Rounds alternate between two
     steps that hang a node's larger and smaller neighbours onto the smallest one near it, so each
-    component shrinks to a star in few rounds, and no neighbourhood is ever gathered in one place.
+    component shrinks to a star in few rounds. Each node's nearest one is written before the join, so that
+    adaptive execution can split the neighbourhood of a hot node.
     """
     pair = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = stored(edges.where("a != b").select(*pair).distinct(), "edges")
     state = _state(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        nearest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "nearest")
         larger = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(larger.where("a != b").distinct(), "edges")
-        lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = stored(edges.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         smaller = edges.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = lowest.select("a", F.col("low").alias("b")).unionByName(smaller).where("a != b").distinct()
         edges = stored(edges, "edges")

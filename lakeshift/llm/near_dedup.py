@@ -8,8 +8,8 @@ from the similarity: a pair that has it falls short with a chance below MISS.
 
 Copies with equal sets are folded first. Posting lists tie documents into clusters without listing pairs;
 within a cluster, matches are counted and links confirmed on full sets, and only the links that join
-documents not joined yet are written. A cluster beyond TILE_DOCS distinct sets is spread over tasks that each
-hold two tiles of it.
+documents not joined yet are written. A cluster beyond TILE_DOCS distinct sets is cut into tiles, and its tasks hold two
+tiles at most.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ COORDINATES = 48
 MISS = 1e-6
 PERCENT = 80
 TILE_DOCS = 1000
+# Documents of a large cluster, on average, that all of its tiles are compared with.
+PIVOTS = 32
 SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, pairs array<long>"
 _RANDOM = np.random.default_rng(5).integers(1, 1 << 63, (COORDINATES, 2), np.uint64)
 
@@ -85,7 +87,7 @@ def _clusters(sketches: DataFrame, matches: int) -> DataFrame:
     lists = stored(
         own.where(F.size("own") >= matches).select("doc_id", F.explode(prefix).alias("p")).select("doc_id", "p.pair"), "postings"
     )
-    heads = lists.groupBy("pair").agg(F.min("doc_id").alias("head"))
+    heads = stored(lists.groupBy("pair").agg(F.min("doc_id").alias("head")), "heads")
     return connected(lists.join(heads, "pair").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
 
 
@@ -134,6 +136,50 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
+def _links(texts: DataFrame, units: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) within each unit; ``units`` has doc_id and the columns that name a unit."""
+    names = [c for c in units.columns if c != "doc_id"]
+    members = texts.join(units, "doc_id").select(F.concat_ws(":", *names).alias("unit"), "doc_id", "text", "pairs")
+    return members.repartition("unit").sortWithinPartitions("unit").mapInArrow(_confirm(percent), "a long, b long")
+
+
+def _tiles(rows: DataFrame, name: str) -> DataFrame:
+    """The number of tiles that each cluster's rows fill. It is written, so that a join can split a hot cluster."""
+    return stored(rows.groupBy("cluster").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias(name)), name)
+
+
+def _components(texts: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """(node, root) of all documents with a confirmed link.
+
+    Takes doc_id, text and pairs, and the cluster of each doc_id. Each tile is solved together with some pivots
+    of its cluster, which join the tiles of a large group of copies. What then lies outside a cluster's largest
+    component meets the whole cluster, so no link is missed, and members of the largest one never meet again.
+    """
+    placed = clusters.join(_tiles(clusters, "tiles"), "cluster").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
+    placed = stored(placed, "placed")
+    all_tiles = F.sequence(F.lit(0), F.col("tiles") - 1)
+    pivot = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("tiles") * max(1, TILE_DOCS // PIVOTS)) == 0
+    units = placed.select("doc_id", "cluster", F.explode(F.when(pivot, all_tiles).otherwise(F.array("tile"))).alias("tile"))
+    joined = stored(connected(_links(texts, units, percent)), "tile-components")
+
+    own = joined.select(F.col("node").alias("doc_id"), F.col("root").alias("component"))
+    wide = placed.where("tiles > 1").join(own, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    wide = stored(wide, "wide-clusters")
+    sizes = wide.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    largest = stored(sizes.groupBy("cluster").agg(F.max(F.struct("n", "component"))["component"].alias("largest")), "largest")
+    apart = stored(wide.join(largest, "cluster").where("component != largest"), "apart")
+    if apart.isEmpty():
+        return joined
+    parts = _tiles(apart, "parts")
+    meet = wide.join(parts, "cluster").select("doc_id", "cluster", "tile", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    visit = apart.join(parts, "cluster").select(
+        "doc_id", "cluster", F.explode(F.filter(all_tiles, lambda t: t != F.col("tile"))).alias("tile"),
+        F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"),
+    )
+    across = _links(texts, meet.unionByName(visit), percent)
+    return stored(connected(across.unionByName(joined.select(F.col("node").alias("a"), F.col("root").alias("b")))), "components")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Link documents whose shingle sets are at least ``percent`` % similar and find their components.
 
@@ -150,21 +196,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     same_set = ["n_shingles", "set_a", "set_b"]
     firsts = all_sketches.join(folded.withColumnRenamed("first_id", "doc_id"), [*same_set, "doc_id"]).select("doc_id", "pairs")
 
-    clusters = stored(_clusters(firsts, least_matches(percent)), "clusters")
-    tiles = clusters.groupBy("root").agg(F.ceil(F.count("*") / TILE_DOCS).cast("int").alias("tiles"))
-    placed = clusters.join(tiles, "root").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
-    # A tile meets every other one once; a cluster of one tile is one unit.
-    others = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: t != F.col("tile"))
-    )
-    units = placed.select("node", "root", "tile", F.explode(others).alias("other")).select(
-        F.col("node").alias("doc_id"), F.struct("root", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")).alias("u")
-    )
-    texts = docs.join(clusters.select(F.col("node").alias("doc_id")), "doc_id").join(all_sketches.select("doc_id", "pairs"), "doc_id")
-    members = texts.join(units, "doc_id").select(F.concat_ws(":", "u.root", "u.i", "u.j").alias("unit"), "doc_id", "text", "pairs")
-    links = members.repartition("unit").sortWithinPartitions("unit").mapInArrow(_confirm(percent), "a long, b long")
-
-    roots = stored(connected(links), "components")
+    clusters = stored(_clusters(firsts, least_matches(percent)), "clusters").select(F.col("node").alias("doc_id"), F.col("root").alias("cluster"))
+    texts = docs.join(clusters.select("doc_id"), "doc_id").join(all_sketches.select("doc_id", "pairs"), "doc_id")
+    roots = _components(texts, clusters, percent)
     return (
         all_sketches.join(folded, same_set, "left")
         .join(roots.withColumnRenamed("node", "first_id"), "first_id", "left")
