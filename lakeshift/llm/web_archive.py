@@ -20,6 +20,9 @@ from lakeshift.llm.tables import stored
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 16 << 20
+# An archive is read as a whole; these keep it near 256 MB at most where large pages stand together.
+MAX_ARCHIVE_BYTES = 256 << 20
+LONG_PAYLOAD = 256 << 10
 RANGE_CAPTURES = 200_000
 BREAK = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,7 +49,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
 
     Takes ``page_id``, ``url`` and ``html`` (null: an empty payload). Among equal payloads of at
     least 100 bytes the smallest page_id is written as a response and the others as revisits that
-    name it; all smaller payloads are responses.
+    name it; all smaller payloads are responses. Long payloads get archives of their own with fewer records.
     """
     pages = pages.select(
         "page_id", _uri(F.col("url")).alias("uri"), F.coalesce("html", F.lit("")).alias("payload"),
@@ -60,8 +63,12 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
         .select("digest", "first_id"),
         "repeated-payloads",
     )
-    size = pages.agg(F.count("*"), F.sum("bytes")).first()
-    per_archive = max(1, int(ARCHIVE_BYTES * size[0] / max(size[1] or 0, 1)))
+    size = pages.agg(F.count("*"), F.sum("bytes"), F.max("bytes")).first()
+    usual = min(ARCHIVE_BYTES * size[0] // max(size[1] or 0, 1), MAX_ARCHIVE_BYTES // LONG_PAYLOAD)
+    is_long = F.col("bytes") > LONG_PAYLOAD
+    kinds = [("pages", ~is_long, usual)]
+    if (size[2] or 0) > LONG_PAYLOAD:
+        kinds.append(("long-pages", is_long, MAX_ARCHIVE_BYTES // size[2]))
     revisit = F.col("first_id").isNotNull() & (F.col("first_id") != F.col("page_id"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(BREAK)
@@ -86,14 +93,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
         F.col("http"),
         F.when(revisit, "").otherwise(F.col("payload")),
     )
-    (
-        pages.join(repeated, "digest", "left")
-        .withColumn("http", http)
-        .select(record.alias("value"))
-        .write.option("lineSep", BREAK)
-        .option("maxRecordsPerFile", per_archive)
-        .text(folder)
-    )
+    for name, rows, per_archive in kinds:
+        records = pages.where(rows).join(repeated, "digest", "left").withColumn("http", http).select(record.alias("value"))
+        records.write.option("lineSep", BREAK).option("maxRecordsPerFile", max(1, per_archive)).text(f"{folder}/{name}")
 
 
 def url_key(uri: str) -> str:
@@ -142,7 +144,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows = sorted(captures(path.as_py(), data.as_py()), key=lambda row: row[:3])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kind.types)], schema=kind)
 
-    files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).where("length > 0").select("path", "content")
     return files.mapInArrow(runs, CAPTURE)
 
 

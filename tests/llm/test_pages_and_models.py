@@ -14,7 +14,9 @@ from lakeshift.llm import quality, toxicity, url_templates, vector_search, web_a
 from lakeshift.storage import new_run_folder
 
 
-def test_archives_round_trip(spark):
+@pytest.mark.parametrize("long_payload", [web_archive.LONG_PAYLOAD, 110])
+def test_archives_round_trip(spark, monkeypatch, long_payload):
+    monkeypatch.setattr(web_archive, "LONG_PAYLOAD", long_payload)
     big = "WARC/1.1\r\n\r\n" * 20
     html = [None, "", "é" * 60, "é" * 60, "x" * 99, "x" * 99, big, big, "é" * 60]
     rows = [(i, f"http://h.org/{i % 3}" if i else None, h) for i, h in enumerate(html)]
