@@ -1,8 +1,9 @@
 """Mixing the sources of a corpus to target weights.
 
 Each source has a target number of words. Whole passes over the source come first; the rest is a part of
-one more pass. Documents lie in blocks by the hash of their id, so a source's blocks are in random order
-already. The number of blocks that every output shard draws from each source comes from a splitting tree:
+one more pass, drawn at random from the longest parts to the shortest, so that the short ones make up what
+the long ones leave. Documents lie in blocks by the hash of their id; one that holds a notable part of its
+source is a block of its own. The part takes whole blocks, and single documents of the smallest. The number of blocks that every output shard draws from each source comes from a splitting tree:
 the quotas are divided again and again by a multivariate hypergeometric draw, which gives the same
 distribution as shuffling all blocks while only counts are handled. Each shard then draws its own blocks
 and shuffles their documents.
@@ -14,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.llm.tables import stored
@@ -22,6 +23,12 @@ from lakeshift.llm.tables import stored
 MAX_EPOCHS = 3
 BLOCK_DOCS = 256
 MAX_BLOCKS = 1 << 16
+# Longer documents than this part of their source are blocks of their own, so there are at most so many.
+LONG_PART = 256
+# A source's smallest blocks with at least so many documents are open to a choice of single documents.
+OPEN_DOCS = 1024
+# So many of the shortest documents are compared in all combinations.
+COMBINED = 32
 SHARD_WORDS = 4_000_000
 SEED = 17
 
@@ -69,14 +76,61 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int = SEED) -> np.ndarra
     return out
 
 
-def _fitting(docs: pd.DataFrame) -> pd.DataFrame:
-    """Documents of one block, in random order, that fill ``rest`` words as far as they fit."""
-    docs, keep = docs.sort_values(["place", "doc_id"]), []
-    left = float(docs["rest"].iloc[0])
-    for size in docs["size"]:
-        keep.append(size <= left)
-        left -= size if size <= left else 0
-    return docs[keep][["doc_id", "epoch", "shard", "place"]]
+def choose_part(sizes: np.ndarray, rest: float, rng: np.random.Generator, finer: int = 0) -> np.ndarray:
+    """Mark a random part of ``sizes`` whose sum is close to ``rest``; ``finer`` more words can fill gaps.
+
+    From the longest on, each is taken with the chance that its share of the words still to come gives it,
+    unless the shorter ones can make up the rest only after one of the two choices.
+    """
+    taken, left, total = np.zeros(len(sizes), bool), float(rest), int(sizes.sum()) + finer
+    order = np.argsort(-sizes, kind="stable")
+    combined = 0 if finer else min(COMBINED, len(sizes))
+    for i in order[: len(sizes) - combined]:
+        size = int(sizes[i])
+        over, short = max(size - left, 0), max(left - (total - size), 0)
+        taken[i] = over < short if over or short else rng.random() * total < left
+        left -= size * taken[i]
+        total -= size
+    last = order[len(sizes) - combined :]
+    sums = [1]  # bit n is set while some of the shortest add up to n
+    for i in last[::-1]:
+        sums.append(sums[-1] | sums[-1] << int(sizes[i]))
+    aim = max(round(left), 0)
+    below, above = (sums[-1] & ((1 << aim + 1) - 1)).bit_length() - 1, sums[-1] >> aim
+    gap = (above & -above).bit_length() - 1
+    aim = aim + gap if above and gap < aim - below else below
+    for i, rest_sums in zip(last, sums[-2::-1]):
+        size = int(sizes[i])
+        can_take, can_skip = aim >= size and rest_sums >> (aim - size) & 1, rest_sums >> aim & 1
+        taken[i] = can_take and (not can_skip or rng.random() * total < aim)
+        aim -= size * int(taken[i])
+        total -= size
+    return taken
+
+
+def _passes(blocks: pd.DataFrame) -> pd.DataFrame:
+    """All draws of one source's blocks, in random order; ``rest`` words are to come from those that have it."""
+    blocks = blocks.sort_values("block")
+    number, epochs, rest = (blocks[c].iloc[0] for c in ("number", "epochs", "rest"))
+    rng = np.random.default_rng([SEED, number])
+    blocks = blocks.iloc[rng.permutation(len(blocks))].reset_index(drop=True).assign(rest=np.nan)
+    draws = [blocks.assign(epoch=epoch) for epoch in range(epochs)]
+    if rest > 0:
+        blocks = blocks.sort_values("words", kind="stable")
+        is_open = blocks["docs"].cumsum() - blocks["docs"] < OPEN_DOCS
+        whole, cut = blocks[~is_open], blocks[is_open]
+        whole = whole[choose_part(whole["words"].to_numpy(), rest, rng, int(cut["words"].sum()))]
+        cut = cut.assign(rest=rest - whole["words"].sum())
+        draws.append(pd.concat([whole, cut]).sort_index().assign(epoch=epochs))
+    out = pd.concat(draws or [blocks[:0].assign(epoch=0)], ignore_index=True)
+    return out.assign(draw=np.arange(len(out)))[["number", "block", "epoch", "rest", "draw"]]
+
+
+def _filling(docs: pd.DataFrame) -> pd.DataFrame:
+    """Documents of one source's open blocks that make up ``rest`` words."""
+    docs = docs.sort_values(["place", "doc_id"])
+    rng = np.random.default_rng([SEED, docs["number"].iloc[0], 1])
+    return docs[choose_part(docs["size"].to_numpy(), docs["rest"].iloc[0], rng)][["doc_id", "epoch", "shard", "place"]]
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -106,46 +160,34 @@ def draw_mix(
         plan.append((number, row["source"], size, target, epochs, target - epochs * size))
     sources = spark.createDataFrame(plan, "number int, source string, source_size long, target double, epochs int, rest double")
     blocks = min(MAX_BLOCKS, max((row["docs"] for row in found), default=0) // BLOCK_DOCS + 1)
+    place = F.xxhash64(F.lit(SEED), "doc_id")
+    alone = F.col("size") * LONG_PART > F.col("source_size")
     numbered = sizes.alias("d").join(F.broadcast(sources).alias("s"), F.expr("d.source <=> s.source")).select(
-        "doc_id", "number", "size", F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(blocks)).cast("int").alias("block")
+        "doc_id", "number", "size", F.pmod(place, F.when(alone, F.lit(1 << 62)).otherwise(F.lit(blocks))).alias("block")
     )
-    row = Window.partitionBy("number").orderBy("block")  # at most MAX_BLOCKS rows
-    table = stored(
-        numbered.groupBy("number", "block").agg(F.sum("size").alias("words"))
-        .join(F.broadcast(sources), "number")
-        .withColumn("rest", F.col("rest") + F.col("words") - F.sum("words").over(row))
-        .select("number", "block", "words", "epochs", "rest", (F.row_number().over(row) - 1).alias("rank")),
-        "mix-blocks",
+    table = numbered.groupBy("number", "block").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+    draws = stored(  # a source has at most MAX_BLOCKS + LONG_PART blocks
+        table.join(F.broadcast(sources), "number").select("number", "block", "words", "docs", "epochs", "rest")
+        .groupBy("number").applyInPandas(_passes, "number int, block long, epoch int, rest double, draw long"),
+        "mix-passes",
     )
-    last = (F.col("rest") > 0).cast("int")
-    counts = {r["number"]: r for r in table.groupBy("number").agg(
-        F.count("*").alias("blocks"), F.sum(F.col("epochs") + last).alias("draws")).collect()}
-    per_pass = np.array([counts[i]["blocks"] for i in range(len(found))], np.int64)
-    quotas = np.array([counts[i]["draws"] for i in range(len(found))], np.int64)
+    counts = {r["number"]: r["count"] for r in draws.groupBy("number").count().collect()}
+    quotas = np.array([counts.get(i, 0) for i in range(len(found))], np.int64)
     shards = max(1, -(-sum(words) // SHARD_WORDS))
     limits = split_quotas(quotas, shards).cumsum(axis=0)
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            draw = per_pass[frame["number"]] * frame["epoch"] + frame["rank"]
-            shard = [int(np.searchsorted(limits[:, n], d, side="right")) for n, d in zip(frame["number"], draw)]
+            shard = [int(np.searchsorted(limits[:, n], d, side="right")) for n, d in zip(frame["number"], frame["draw"])]
             yield frame[["number", "block", "epoch", "rest"]].assign(shard=np.array(shard, np.int32))
 
-    passes = F.sequence(F.lit(0), F.col("epochs") + last - 1)
-    draws = (
-        table.where(F.col("epochs") + last > 0)
-        .select("number", "block", "rank", F.explode(passes).alias("epoch"),
-                F.when((F.col("rest") < F.col("words")), F.col("rest")).alias("rest"), "epochs")
-        .withColumn("rest", F.when(F.col("epoch") == F.col("epochs"), F.col("rest")))
-        .select("number", "block", "rank", "epoch", "rest")
-        .mapInPandas(deal, "number int, block int, epoch int, rest double, shard int")
-    )
+    draws = draws.mapInPandas(deal, "number int, block long, epoch int, rest double, shard int")
     draws = stored(draws, "mix-draws")
     drawn = numbered.join(draws, ["number", "block"]).select(
         "doc_id", "number", "size", "rest", "epoch", "shard", F.xxhash64(F.lit(SEED), "epoch", "doc_id").alias("place")
     )
     kept = "doc_id long, epoch int, shard int, place long"
-    cut = drawn.where("rest IS NOT NULL").groupBy("number").applyInPandas(_fitting, kept)
+    cut = drawn.where("rest IS NOT NULL").groupBy("number").applyInPandas(_filling, kept)
     whole = drawn.where("rest IS NULL").select("doc_id", "epoch", "shard", "place")
     return whole.unionByName(cut), sources.select("source", "source_size", "target")
 

@@ -101,6 +101,23 @@ def test_mix_meets_targets(spark):
     assert sorted(draws) == sorted((r["doc_id"], r["epoch"]) for r in mixing.draw_mix(sizes)[0].collect())
 
 
+def test_mix_takes_a_document_as_long_as_the_rest(spark):
+    rows = [(i, source, 20) for i, source in enumerate("abc" * 400)] + [(2000 + i, s, 10000) for i, s in enumerate("abc")]
+    sizes = spark.createDataFrame([(i, s, n) for i, s, n in rows], "doc_id long, source string, size long")
+    drawn, sources = mixing.draw_mix(sizes, lambda names: [10.0, 18.0, 26.0])
+    size, taken = {i: (s, n) for i, s, n in rows}, Counter()
+    for r in drawn.collect():
+        taken[size[r["doc_id"]][0]] += size[r["doc_id"]][1]
+    assert all(abs(taken[r["source"]] - r["target"]) <= 20 for r in sources.collect())
+
+
+@pytest.mark.parametrize("sizes, rest, total", [([50, 40, 40, 5], 80, 80), ([1000] + [10] * 500, 5900, 5900), ([100, 10], 90, 100)])
+def test_part_of_a_source_is_as_long_as_asked(sizes, rest, total):
+    for seed in range(20):
+        taken = mixing.choose_part(np.array(sizes), rest, np.random.default_rng(seed))
+        assert np.array(sizes)[taken].sum() == total
+
+
 def test_targets_and_quotas():
     assert mixing.source_targets([10, 1000, 1000], [2.0, 1.0, 1.0]) == [30.0, 990.0, 990.0]
     quotas = mixing.split_quotas(np.array([100, 7, 0, 53]), 9)
