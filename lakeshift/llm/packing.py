@@ -31,8 +31,6 @@ TASK_TOKENS = 1 << 24
 CACHED_WORDS = 600_000
 MARKS = punctuation.encode()
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
-# Sequences that a piece's exchange partner is looked for in, the emptiest first.
-PARTNERS = 24
 
 
 class WordTokens:
@@ -106,13 +104,16 @@ class Bins:
 
     def __init__(self, lengths: list[int], capacity: int):
         self.lengths, self.capacity = lengths, capacity
+        self.sizes = np.array(lengths, np.int64)
+        self.where = np.zeros(len(lengths), np.int64)  # each item's bin
+        self.room = np.zeros(len(lengths), np.int64)  # the same as free, to look up many bins at once
         self.items: list[list[int]] = []
         self.free: list[int] = []
         self.by_room: dict[int, set[int]] = defaultdict(set)
         self.rooms = 0  # bit r is set while some bin has room r
 
     def _file(self, b: int, room: int) -> None:
-        self.free[b] = room
+        self.free[b] = self.room[b] = room
         self.by_room[room].add(b)
         self.rooms |= 1 << room
 
@@ -136,6 +137,7 @@ class Bins:
 
     def put(self, item: int, b: int) -> None:
         self.items[b].append(item)
+        self.where[item] = b
         self._resize(b, self.lengths[item])
 
     def take(self, item: int, b: int) -> None:
@@ -153,23 +155,32 @@ class Bins:
                 self._file(b, self.capacity)
             self.put(item, b)
 
-    def _exchange(self, own: tuple[int, ...], b: int, partners: list[int]) -> bool:
-        """Give ``own`` items of bin b for one item of a partner that thereby gets fuller than b was."""
-        size = sum(self.lengths[i] for i in own)
-        for other in partners:
-            if other == b or self.free[other] > self.free[b]:
-                continue
-            least = size - self.free[other]
-            fits = [i for i in self.items[other] if least <= self.lengths[i] < size]
-            if fits:
-                back = min(fits, key=self.lengths.__getitem__)
-                self.take(back, other)
-                for item in own:
-                    self.take(item, b)
-                    self.put(item, other)
-                self.put(back, b)
-                return True
-        return False
+    def _exchange(self, own: list[int], b: int) -> bool:
+        """Give one or two items of bin b for a shorter one of any bin that is at least as full and has room."""
+        room = self.room[self.where]
+        others = np.flatnonzero((room > 0) & (room <= self.free[b]) & (self.where != b))
+        length, most = self.sizes[others], self.sizes[others] + room[others]
+        # An item can be had for any size above its length up to ``most``.
+        ends = 2 * self.capacity + 2
+        wanted = np.cumsum(np.bincount(length + 1, minlength=ends) - np.bincount(most + 1, minlength=ends)) > 0
+        own = [i for k, i in enumerate(own) if k < 2 or self.lengths[own[k - 2]] != self.lengths[i]]  # two of a length do
+        sizes = self.sizes[own]
+        given = [own[k] for k in np.flatnonzero(wanted[sizes])[:1]]
+        if not given:
+            pairs = np.argwhere(np.triu(wanted[sizes[:, None] + sizes], 1))
+            given = [own[k] for k in pairs[0]] if len(pairs) else []
+        if not given:
+            return False
+        size = sum(self.lengths[i] for i in given)
+        fits = np.flatnonzero((length < size) & (size <= most))
+        back = int(others[fits[np.argmin(length[fits])]])
+        other = int(self.where[back])
+        self.take(back, other)
+        for item in given:
+            self.take(item, b)
+            self.put(item, other)
+        self.put(back, b)
+        return True
 
     def improve(self, b: int) -> bool:
         """One step that moves items of bin b into fuller bins; each step raises the squared fill."""
@@ -180,17 +191,7 @@ class Bins:
                 self.take(item, b)
                 self.put(item, other)
                 return True
-        partners = self._roomiest()
-        pairs = [(x, y) for k, x in enumerate(own[:8]) for y in own[k + 1 : 8]]
-        return any(self._exchange((item,), b, partners) for item in own) or any(self._exchange(p, b, partners) for p in pairs)
-
-    def _roomiest(self) -> list[int]:
-        found, rooms = [], self.rooms & ~1 & ~(1 << self.capacity)
-        while rooms and len(found) < PARTNERS:
-            top = rooms.bit_length() - 1
-            found += list(self.by_room[top])[: PARTNERS - len(found)]
-            rooms ^= 1 << top
-        return found
+        return self._exchange(own, b)
 
     def search(self) -> None:
         """Empty the least filled bins as far as moves and exchanges go."""

@@ -165,6 +165,18 @@ def test_local_search_empties_a_sequence():
     assert all(sum(bins.lengths[i] for i in items) <= 10 for items in bins.items)
 
 
+def test_local_search_reaches_all_sequences_with_room():
+    rng = random.Random(4)
+    lengths = [rng.randint(1100, 4096) if rng.random() < 0.3 else rng.randint(1100, 2000) for _ in range(1500)]
+    bins = packing.Bins(lengths, 4096)
+    bins.fill()
+    best_fit = len(bins.items)
+    packed = packing.pack_lengths(lengths, 4096)
+    assert sorted(i for items in packed for i in items) == list(range(len(lengths)))
+    assert max(sum(lengths[i] for i in items) for items in packed) <= 4096
+    assert len(packed) <= 0.99 * best_fit
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
