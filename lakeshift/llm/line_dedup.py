@@ -2,7 +2,8 @@
 
 Lines are compared by two 64-bit hashes. HyperLogLog sketches of the sites that carry a line are merged
 by aggregation; lines whose estimate lies near the threshold get an exact count. Of a widespread line, the
-first occurrence stays and all others go, so no passage is lost from the corpus.
+first occurrence stays and all others go, so no passage is lost from the corpus. Short lines can be alike by
+chance, so they need more sites than long ones.
 """
 
 from __future__ import annotations
@@ -13,30 +14,36 @@ from pyspark.sql import functions as F
 from lakeshift.llm.tables import stored
 
 MIN_SITES = 5
+# Lines of so many words do not repeat by chance; two sites are enough for them.
+LONG_WORDS = 50
 SKETCH_BITS = 12
 # Three standard errors of a sketch with 2**12 registers.
 NEAR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def _line_rows(docs: DataFrame) -> DataFrame:
-    """(doc_id, site, pos, h1, h2) of each line that is not blank."""
+    """(doc_id, site, pos, h1, h2, long) of each line that is not blank."""
     lines = docs.select("doc_id", "site", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
     line = F.trim(F.regexp_replace("raw", r"[\t-\r ]+", " "))
+    long = (F.length("line") >= 2 * LONG_WORDS - 1) & F.col("line").rlike(f"^(?:[^ ]++ ){{{LONG_WORDS - 1}}}")
     return lines.select("doc_id", "site", "pos", line.alias("line")).where("line != ''").select(
-        "doc_id", "site", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")
+        "doc_id", "site", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), long.alias("long")
     )
 
 
 def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Lines on at least ``min_sites`` distinct sites: h1, h2 and the place of the first occurrence."""
+    """Lines on at least ``min_sites`` distinct sites, long ones on two: h1, h2 and the place of the first occurrence."""
     lines = _line_rows(docs)
     spread = lines.groupBy("h1", "h2").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
         F.count("*").alias("seen"),
         F.min(F.struct("doc_id", "pos")).alias("first"),
+        (F.first("long") & (F.min("site") < F.max("site"))).alias("long_shared"),
     )
-    spread = stored(spread.where((F.col("seen") >= min_sites) & (F.col("sites") >= min_sites * (1 - NEAR))), "line-spread")
-    near = F.col("sites") <= min_sites * (1 + NEAR)
+    spread = spread.withColumn("long_shared", F.coalesce("long_shared", F.lit(False)))
+    likely = (F.col("seen") >= min_sites) & (F.col("sites") >= min_sites * (1 - NEAR))
+    spread = stored(spread.where(F.col("long_shared") | likely), "line-spread")
+    near = ~F.col("long_shared") & (F.col("sites") <= min_sites * (1 + NEAR))
     exact = (
         lines.join(spread.where(near).select("h1", "h2"), ["h1", "h2"])
         .select("h1", "h2", "site").distinct()
@@ -54,7 +61,7 @@ def _without(text: Column, gone: Column) -> Column:
 
 
 def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """Remove repeated occurrences of lines that at least ``min_sites`` sites carry.
+    """Remove repeated occurrences of lines that at least ``min_sites`` sites carry; two for lines of 50 words or more.
 
     Takes ``doc_id`` (unique), ``text`` and the site's column. Returns doc_id, text, lines_removed and
     emptied, one row per document. ``emptied`` marks documents of which nothing but blank lines is left.

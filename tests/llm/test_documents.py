@@ -85,6 +85,15 @@ def test_widespread_lines_stay_once(spark):
     assert found[7][0] is None and not found[7][2] and found[9] == ("", 0, False)
 
 
+def test_long_lines_are_widespread_from_two_sites(spark):
+    long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(49))
+    alone = long.upper()
+    rows = [(0, f"{long}\n{short}", "a"), (1, f"own\n{long}\n{short}", "b"), (2, f"{alone}\nx", "a"), (3, f"{alone}\ny", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_widespread_lines(docs).collect()}
+    assert found == {0: rows[0][1], 1: f"own\n{short}", 2: rows[2][1], 3: rows[3][1]}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
