@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm import (
-    exact_dedup, line_dedup, mixing, near_dedup, packing, quality, toxicity, url_templates, vector_search, web_archive,
+    exact_dedup, filter_audit, line_dedup, mixing, near_dedup, packing, quality, source_audit, token_table, toxicity,
+    url_templates, vector_search, web_archive,
 )
 from lakeshift.llm.labelled import held_out
 from lakeshift.llm.tables import stored
@@ -33,6 +34,10 @@ GOOD_FROM = 0.5
 NEAR_PERCENT = 85
 
 
+def _vocabulary(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back and merge their captures into one index.
 
@@ -77,8 +82,7 @@ def cleaned_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, source_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Every document's token pieces with their places in sequences of 4096 tokens."""
-    vocabulary = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = packing.token_pieces(raw_table(spark, source_dir, "documents"), vocabulary)
+    pieces = packing.token_pieces(raw_table(spark, source_dir, "documents"), _vocabulary(vocabulary_dir))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
@@ -105,3 +109,20 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, labels, out = raw_table(spark, source_dir, "documents"), raw_table(spark, source_dir, "labels"), held_out(2, 4)
     scores = toxicity.score(docs, toxicity.fit_on(docs, labels.where(~out)))
     return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def stored_tokens(spark: SparkSession, source_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to one ordered table and read their places and checksums back from it."""
+    folder = new_run_folder(spark, "tokens")
+    token_table.write_tokens(raw_table(spark, source_dir, "documents"), folder, _vocabulary(vocabulary_dir))
+    return token_table.with_checksums(token_table.read_tokens(spark, folder, "ids"))
+
+
+def filter_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return filter_audit.audit_filters(raw_table(spark, source_dir, "documents"), raw_table(spark, source_dir, "labels"))
+
+
+def source_divergences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the words of each source differ from those of the language's other sources, and which stand out."""
+    return source_audit.divergences(raw_table(spark, source_dir, "documents"))

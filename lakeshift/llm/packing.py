@@ -8,13 +8,9 @@ one or two for one, whenever that raises the sum of squared fills, until sequenc
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from itertools import islice
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,56 +20,14 @@ from pyspark.sql import functions as F
 
 from lakeshift.llm.tables import stored
 from lakeshift.llm.wordhash import slices
+from lakeshift.llm.wordtokens import word_tokens
 
 CAPACITY = 4096
 END_OF_TEXT = 1
 TASK_TOKENS = 1 << 24
-CACHED_WORDS = 600_000
-MARKS = punctuation.encode()
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
-class WordTokens:
-    """Token ids of words as little-endian 32-bit integers, kept for the next time a word comes up.
-
-    The vocabulary lower-cases, and neither white space nor the border between a letter or digit and a
-    punctuation mark lies inside a token. So a text's ids are those of its words in a row, and a word's
-    are those of its lower-case stem and of the marks behind it.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.encode = Tokenizer.from_file(path).encode_batch_fast
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
-
-    def _split(self, word: bytes) -> tuple[bytes, bytes]:
-        stem = word.rstrip(MARKS)
-        # Special tokens end in marks of their own, and a lower-cased letter may end in a combining mark.
-        if b"<|" in word or not stem or not stem.decode("utf-8", "replace").lower()[-1].isalnum():
-            return word, b""
-        return stem.lower(), word[len(stem) :]
-
-    def ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        for kept in (self.words, self.parts):
-            if len(kept) > CACHED_WORDS:
-                kept.clear()
-        new = {word: self._split(word) for word in {w for text in texts for w in text.split()}.difference(self.words)}
-        parts = list({part for pair in new.values() for part in pair}.difference(self.parts))
-        coded = self.encode([part.decode("utf-8", "replace") for part in parts], add_special_tokens=False)
-        self.parts.update(zip(parts, (array("I", c.ids).tobytes() for c in coded)))
-        self.words.update((word, self.parts[stem] + self.parts[marks]) for word, (stem, marks) in new.items())
-        return (b"".join(map(self.words.__getitem__, text.split())) for text in texts)
-
-
-@cache
-def word_tokens(path: str) -> WordTokens:
-    """One vocabulary per worker process, which serves many tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokens(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of each document, with id 1 at its end, in pieces of at most ``capacity`` tokens.
 
@@ -86,9 +40,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
         words = word_tokens(tokenizer)
         for part in (p for batch in batches for p in slices(batch, "text")):
             rows = []
-            texts = [text or b"" for text in part.column("text").cast(pa.binary()).to_pylist()]
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.ids(texts)):
-                ids += end
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary()).to_pylist()):
+                ids = words.ids(text or b"") + end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     own = ids[4 * start : 4 * (start + capacity)]
                     rows.append((doc_id, piece, start, len(own) // 4, own))

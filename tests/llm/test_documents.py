@@ -16,6 +16,7 @@ import pytest
 
 from lakeshift.llm import exact_dedup, line_dedup, mixing, near_dedup, packing
 from lakeshift.llm.tables import stored
+from lakeshift.llm.wordtokens import word_tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, hash string, kept boolean"
 
@@ -158,7 +159,7 @@ def test_words_tokenise_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     text = "Don't STOP\t<|endoftext|> x<|endoftext|>y <|ENDOFTEXT|> é ́a ΟΔΟΣ. \x1cab\x85c\xa0d 12 345».. (a)! ½, 'S İ. İ"
     whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(next(packing.word_tokens(path).ids([text.encode()])), "<u4").tolist() == whole
+    assert np.frombuffer(word_tokens(path).ids(text.encode()), "<u4").tolist() == whole
 
 
 def test_local_search_empties_a_sequence():
