@@ -286,6 +286,21 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | Non
     writer.parquet(path)
 
 
+# A value for the partition that holds an empty table, by the kind of the partition column.
+_EMPTY_PARTITION = {"string": "none", "date": "1970-01-01", "boolean": "false"}
+
+
+def write_without_rows(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Create a partitioned table with the columns of ``df`` and no rows.
+
+    A partitioned write without rows leaves no file to read the columns from, so one partition is written as an
+    empty file.
+    """
+    kinds = {c: df.schema[c].dataType.typeName() for c in partition_by}
+    folder = "/".join([path.rstrip("/"), *(f"{c}={_EMPTY_PARTITION.get(kind, '0')}" for c, kind in kinds.items())])
+    df.drop(*partition_by).limit(0).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
 def upsert_into(
     spark: SparkSession,
     source: DataFrame,
@@ -298,7 +313,7 @@ def upsert_into(
     newest_by: str | None = None,
     **merge_args,
 ) -> list[tuple] | None:
-    """Merge ``source`` into the table at ``target_path``; create it on first load.
+    """Merge ``source`` into the table at ``target_path``; create it on first load, be it without rows.
 
     Only the partitions that ``source`` touches are read, recomputed
     and replaced; others are not rewritten. ``change`` selects the merge:
@@ -320,15 +335,18 @@ def upsert_into(
     touched = _check_and_list_partitions(source, keys, partition_by) if partition_by else None
     if not partition_by:
         assert_unique(source, keys)
-    elif touched == []:
-        return touched  # an empty source changes nothing
     texts = [c for c in partition_by if source.schema[c].dataType == StringType()]
     target = _read_touched(spark, target_path, partition_by, touched, texts)
+    if touched == [] and target is not None:
+        return touched  # an empty source changes nothing
     if target is None:
         # no touched partition exists yet: the merge result is the source itself
         if change == "audited":
             source = merge_audited(_empty_like(source, merge_args, audit_type), source, keys, **merge_args)
-        write_partitions(source, target_path, partition_by)
+        if touched == []:
+            write_without_rows(source, target_path, partition_by)
+        else:
+            write_partitions(source, target_path, partition_by)
         return touched
     if partition_by:
         target = restrict_to(target, partition_by, touched, source)

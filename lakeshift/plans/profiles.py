@@ -21,13 +21,17 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshift.functions.columns import whole_number
 from lakeshift.operators.relational import skew_safe_full_join, top_n_per_group
-from lakeshift.sources.files import read_json_lines
+from lakeshift.sources.files import read_escaped_delimited, read_json_lines
 from lakeshift.storage import raw_table
 
 # Read every value as text: quoted and bare numbers both keep their digits,
@@ -257,3 +261,68 @@ def product_interest(purchases: DataFrame, preferences: DataFrame) -> DataFrame:
         F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
         F.max("last_review").alias("last_review"),
     )
+
+
+# How the export of product reviews writes characters that its lines cannot hold, and a null.
+REVIEW_CODES, REVIEW_NULL = {"n": "\n", "r": "\r"}, "\\N"
+REVIEW_FIELDS = ["cart_id", "source", "product_id", "review_date", "review_text"]
+
+
+def load_reviews(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Load exported review lines, whose free text may hold separators and backslashes, into one typed table.
+
+    A date that is no calendar date written ``yyyy-MM-dd`` becomes null; texts come back exactly.
+    """
+    lines = read_escaped_delimited(spark, path, REVIEW_FIELDS, codes=REVIEW_CODES, null=REVIEW_NULL)
+    day = F.when(F.col("review_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), F.col("review_date").try_cast("date"))
+    typed = lines.withColumns({"product_id": F.col("product_id").try_cast("int"), "review_date": day})
+    typed.write.mode("overwrite").parquet(table_path)
+    return spark.read.schema(typed.schema).parquet(table_path)
+
+
+# Pairs that a task holds before it adds equal ones up.
+HELD_PAIRS = 1 << 21
+
+
+def _shared_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many baskets hold each two products, the smaller id first; added up before they leave the task."""
+    held, size = [], 0
+
+    def counted() -> pa.RecordBatch:
+        pairs, shared = np.unique(np.concatenate(held), return_counts=True)
+        columns = (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.uint32).view(np.int32), shared
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["product_id", "companion_id", "shared"])
+
+    for batch in batches:
+        baskets = batch.column("products")
+        limits, products = baskets.offsets.to_numpy(), baskets.values.to_numpy().astype(np.int64)
+        for start, end in zip(limits, limits[1:]):
+            basket = np.sort(products[start:end])
+            for i in range(len(basket) - 1):
+                held.append((basket[i] << 32) | (basket[i + 1 :] & 0xFFFFFFFF))
+                size += len(held[-1])
+                if size > HELD_PAIRS:
+                    yield counted()
+                    held, size = [], 0
+    if held:
+        yield counted()
+
+
+def product_companions(purchases: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` products that most buyers of each product also buy, with the number and share of those buyers.
+
+    A visitor buys a product once, however often it is listed. Ties go to the companion with fewer buyers, then to
+    the smaller id. A basket is at most the catalogue.
+    """
+    bought = purchase_items(purchases).select("visitor_id", "product_id").dropna().distinct()
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    baskets = bought.groupBy("visitor_id").agg(F.collect_list("product_id").alias("products")).where("size(products) > 1")
+    pairs = baskets.select("products").mapInArrow(_shared_baskets, "product_id int, companion_id int, shared long")
+    pairs = pairs.groupBy("product_id", "companion_id").agg(F.sum("shared").alias("shared"))
+    both = pairs.unionByName(pairs.select(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "shared"))
+    companions = buyers.select(F.col("product_id").alias("companion_id"), F.col("buyers").alias("companion_buyers"))
+    order = Window.partitionBy("product_id").orderBy(F.desc("shared"), "companion_buyers", "companion_id")
+    ranked = both.join(companions, "companion_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return ranked.join(buyers, "product_id").select(
+        "product_id", "place", "companion_id", "shared", "buyers", (F.col("shared") / F.col("buyers")).alias("share")
+    )

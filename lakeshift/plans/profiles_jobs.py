@@ -86,3 +86,8 @@ def profile_publish_sinks(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_interest_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers, fans and reviews of every product."""
     return p.product_interest(p.read_purchases(spark, source_dir), p.read_preferences(spark, source_dir))
+
+
+def product_companions(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """What the buyers of each product most often buy as well."""
+    return p.product_companions(p.read_purchases(spark, source_dir), k)

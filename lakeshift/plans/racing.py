@@ -619,6 +619,27 @@ def duplicate_pairs(raw_results: DataFrame, processed_results: DataFrame) -> Dat
     )
 
 
+CORRECTABLE = {"position": "position", "positionText": "position_text", "points": "points"}
+
+
+def corrections(raw_results: DataFrame) -> DataFrame:
+    """Every result that a later drop sent with another position or points, with the old and new values.
+
+    A result has one set of values per drop, the least one if it was sent several times, nulls last. It is compared
+    with the drop that had it before.
+    """
+    key = ["resultId", "raceId", "driverId"]
+    values = F.struct(*[F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(n) for c, n in CORRECTABLE.items()])
+    sent = raw_results.groupBy(*key, "file_date").agg(F.min(values).alias("new"))
+    before = Window.partitionBy(*key).orderBy("file_date")
+    both = sent.withColumns({"old": F.lag("new").over(before), "old_file_date": F.lag("file_date").over(before)})
+    return both.where("old_file_date IS NOT NULL AND old != new").select(
+        F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"), "file_date", "old_file_date",
+        F.col("driverId").alias("driver_id"),
+        *[F.col(f"{age}.{n}.value").alias(f"{age}_{n}") for n in CORRECTABLE.values() for age in ("old", "new")],
+    )
+
+
 def races_with_circuits(races: DataFrame, circuits: DataFrame, year: int = 2019, kind: str = "inner", max_circuit_id: int = 70) -> DataFrame:
     """One season's races joined to circuits below an id bound, with a chosen join kind."""
     left = circuits.filter(F.col("circuitId") < max_circuit_id).select(

@@ -211,3 +211,8 @@ def layer_tables_refresh(spark: SparkSession, source_dir: str, season: int = 202
     layers = Layers.fresh(spark, "layer-tables")
     r.run_drops(spark, source_dir, layers)
     return r.publish_tables(spark, layers, season)
+
+
+def results_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Race results that later drops corrected."""
+    return r.corrections(r.read_raw(spark, source_dir, "results", r.RESULTS_SCHEMA))

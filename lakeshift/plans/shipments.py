@@ -290,3 +290,31 @@ def order_status(orders: DataFrame, despatch: DataFrame, shipments: DataFrame) -
         "last_closed_at",
         ((micros[0] - micros[1]) / 3.6e9).alias("lead_hours"),
     )
+
+
+def count_gaps(shipments: DataFrame, despatch: DataFrame) -> DataFrame:
+    """Each shipment's hand-kept picked and cross-docked counts beside what was despatched, for all shipments.
+
+    Counts of several headers of a shipment add up. Despatch lines that overlapping extracts repeat count once.
+    Missing counts and missing sides are 0.
+    """
+    cross_docked = classify_load_unit("routing_barcode") == "X"
+    quantity = F.coalesce("qty", F.lit(0))
+    zero = F.lit(0).cast("long")
+    lines = despatch.distinct().select(
+        "shipment_id", F.lit(False).alias("header"), zero.alias("pick_header"), zero.alias("xd_header"),
+        F.when(cross_docked, 0).otherwise(quantity).alias("pick_lines"), F.when(cross_docked, quantity).otherwise(0).alias("xd_lines"),
+    )
+    headers = shipments.select(
+        "shipment_id", F.lit(True).alias("header"), F.coalesce("pick_sgl", zero).alias("pick_header"),
+        F.coalesce("xd_sgl", zero).alias("xd_header"), zero.alias("pick_lines"), zero.alias("xd_lines"),
+    )
+    counts = ("pick_header", "pick_lines", "xd_header", "xd_lines")
+    sums = headers.unionByName(lines).where("shipment_id IS NOT NULL").groupBy("shipment_id").agg(
+        F.max("header").alias("has_header"), F.max(~F.col("header")).alias("has_lines"), *[F.sum(c).alias(c) for c in counts]
+    )
+    return sums.select(
+        "shipment_id", "has_header", "has_lines",
+        "pick_header", "pick_lines", (F.col("pick_header") - F.col("pick_lines")).alias("pick_gap"),
+        "xd_header", "xd_lines", (F.col("xd_header") - F.col("xd_lines")).alias("xd_gap"),
+    )

@@ -101,3 +101,8 @@ def despatch_table_load(spark: SparkSession, source_dir: str, batch_size: int =
 def order_despatch_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer order with what has been despatched for it."""
     return s.order_status(read_orders(spark, source_dir), read_despatch(spark, source_dir), read_shipments(spark, source_dir))
+
+
+def shipment_count_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hand-kept shipment counts against the lines that were really despatched."""
+    return s.count_gaps(read_shipments(spark, source_dir), read_despatch(spark, source_dir))

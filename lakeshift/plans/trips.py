@@ -446,6 +446,21 @@ def promote_to_silver(spark: SparkSession, bronze: DataFrame, silver_path: str)
     return spark.read.parquet(silver_path)
 
 
+def zone_flow(trips: DataFrame, min_known: int = 2) -> DataFrame:
+    """Cabs that leave and arrive per zone and day, and what stays of them.
+
+    A trip counts if at least ``min_known`` of its two zones are known; an end without a zone or a time does not.
+    """
+    known = trips.na.drop(thresh=min_known, subset=["PULocationID", "DOLocationID"])
+    ends = F.array(*[
+        F.struct(F.col(zone).alias("location_id"), F.to_date(time).alias("day"), F.lit(leaves).alias("leaves"))
+        for zone, time, leaves in (("PULocationID", "lpep_pickup_datetime", True), ("DOLocationID", "lpep_dropoff_datetime", False))
+    ])
+    rows = known.select(F.inline(ends)).where("location_id IS NOT NULL AND day IS NOT NULL")
+    flow = rows.groupBy("location_id", "day").agg(F.count_if("leaves").alias("departures"), F.count_if(~F.col("leaves")).alias("arrivals"))
+    return flow.withColumn("net", F.col("arrivals") - F.col("departures"))
+
+
 # ------------------------------------------------------------------ labelled trips and CSV folders
 
 

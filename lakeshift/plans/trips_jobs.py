@@ -131,3 +131,8 @@ def zones_silver(spark: SparkSession, source_dir: str, reject_limit: int = 10) -
         reject_limit,
     )
     return t.promote_to_silver(spark, bronze, layers.path("silver", "taxi_zone"))
+
+
+def zone_flow_daily(spark: SparkSession, source_dir: str, min_known: int = 2) -> DataFrame:
+    """Where cabs gather and where they run short, per zone and day."""
+    return t.zone_flow(t.read_trips(spark, source_dir), min_known)
