@@ -8,7 +8,7 @@ chance, so they need more sites than long ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.llm.tables import stored
@@ -35,7 +35,8 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Lines on at least ``min_sites`` distinct sites, long ones on two: h1, h2 and the place of the first occurrence."""
     lines = _line_rows(docs)
     spread = lines.groupBy("h1", "h2").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
+        # A sketch passes over empty texts; a letter in front makes a site without a name count.
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("s"), "site"), SKETCH_BITS)).alias("sites"),
         F.count("*").alias("seen"),
         F.min(F.struct("doc_id", "pos")).alias("first"),
         (F.first("long") & (F.min("site") < F.max("site"))).alias("long_shared"),
@@ -54,12 +55,6 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return stored(sure.unionByName(spread.join(exact, ["h1", "h2"]).select("h1", "h2", "first")), "widespread-lines")
 
 
-def _without(text: Column, gone: Column) -> Column:
-    lines = F.split(text, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    return F.array_join(F.transform(left, lambda i: lines[i]), "\n")
-
-
 def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """Remove repeated occurrences of lines that at least ``min_sites`` sites carry; two for lines of 50 words or more.
 
@@ -74,10 +69,14 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
         _line_rows(docs).join(widespread_lines(docs, min_sites), ["h1", "h2"])
         .where(~first).groupBy("doc_id").agg(F.collect_set("pos").alias("gone"))
     )
-    cleaned = docs.select("doc_id", "text").join(gone, "doc_id", "left").select(
+    # The split text is a column of its own, so that picking a line does not split it again.
+    lines = docs.select("doc_id", "text").join(gone, "doc_id", "left").withColumn("lines", F.when(F.col("gone").isNotNull(), F.split("text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    shorter = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
+    cleaned = lines.select(
         "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone"))).alias("text"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"),
+        F.when(F.col("lines").isNull(), F.col("text")).otherwise(shorter).alias("text"),
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"),
     )
     return cleaned.withColumn(
         "emptied", (F.col("lines_removed") > 0) & ~F.col("text").rlike(r"[^\t-\r ]")

@@ -193,10 +193,11 @@ def draw_mix(
 
 
 def shuffled(docs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The drawn documents with all their columns, each shard together and in its random order."""
-    columns = [docs[c] for c in docs.columns]
-    return (
-        docs.join(drawn.withColumnRenamed("doc_id", "drawn_id"), F.col("doc_id") == F.col("drawn_id"))
-        .select(*columns, F.col("shard").alias("_shard"), F.col("place").alias("_place"))
-        .repartition("_shard").sortWithinPartitions("_shard", "_place").drop("_shard", "_place")
-    )
+    """The drawn documents with all their columns, each shard together and in its random order.
+
+    ``docs`` may have columns of any name besides ``doc_id``; a document occurs as often as it was drawn.
+    """
+    whole = F.struct(*(docs[c] for c in docs.columns)).alias("document")
+    places = drawn.select(F.col("doc_id").alias("drawn_id"), "shard", "place")
+    rows = docs.select(F.col("doc_id").alias("own_id"), whole).join(places, F.col("own_id") == F.col("drawn_id"))
+    return rows.repartition("shard").sortWithinPartitions("shard", "place").select("document.*")

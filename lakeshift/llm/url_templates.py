@@ -1,25 +1,27 @@
 """Allow and block lists for URLs, extended to unseen pages by path templates.
 
-The first path segments of a host's URLs form a tree. Segments with digits count as one wildcard, and so do
-the branches below a node once they are too many to be a section's name. Pages that a rule judges are the
-labels. Sibling branches whose blocked shares do not differ significantly are merged, and a template is
-rejected where its blocked share, smoothed towards its host's and that towards all hosts', is high.
+The path segments of a host's URLs form a tree. Segments with digits count as one wildcard, and so do, at every node,
+the branches that have few pages each; a branch with enough pages keeps its name however many others there are.
+Paths are followed to their end. Pages that a rule judges are the labels. On every level, sibling branches whose
+blocked shares do not differ significantly are merged. A template's blocked share is smoothed towards that of the branch
+above it, up to the host's and that of all hosts, and the template is rejected where the share is high.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.llm.tables import stored
 
-LEVELS = 3
-MAX_BRANCHES = 50
-SMOOTHING = 10.0
+BRANCH_PAGES = 20
+SMOOTHING = 2.0
 REJECT_FROM = 0.8
 SIGNIFICANT = 1.96
+WILDCARD = "*"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -56,52 +58,83 @@ def longest_rule(rules: list[Rule]) -> Column:
     return out
 
 
-def _segments(path: Column) -> list[Column]:
-    """The first segments of a path; one with a digit is a wildcard, a missing one is empty."""
+def _segments(path: Column) -> Column:
+    """The segments of a path; one with a digit is a wildcard."""
     parts = F.filter(F.split(path, "/"), lambda part: part != "")
-    part = [F.coalesce(F.get(parts, F.lit(i)), F.lit("")) for i in range(LEVELS)]
-    return [F.when(p.rlike("[0-9]"), "*").otherwise(p).alias(f"s{i}") for i, p in enumerate(part)]
+    return F.transform(parts, lambda part: F.when(part.rlike("[0-9]"), WILDCARD).otherwise(part))
 
 
 def _rate(blocked: Column, judged: Column, prior: Column | float) -> Column:
     return (blocked + SMOOTHING * prior) / (judged + SMOOTHING)
 
 
-def rejected_templates(urls: DataFrame) -> DataFrame:
-    """Host and first segments (s0, s1, ...) of all paths seen, each with ``rejected``.
+def path_templates(paths: DataFrame) -> DataFrame:
+    """Add each path's ``template``, from the root down. Takes host, segments and their number of ``pages``.
 
-    Takes host, s0, s1, ..., and ``blocked``: 1 or 0 for a page that a rule judges, null for others.
+    A template ends with its path, or below a node with too few pages for any branch of their own.
     """
-    keys = [f"s{i}" for i in range(LEVELS)]
-    tree = urls.groupBy("host", *keys).agg(F.sum("blocked").alias("blocked"), F.count("blocked").alias("judged"))
-    tree = stored(tree.na.fill(0, ["blocked"]).select("*", *(F.col(k).alias(f"t{k[1]}") for k in keys)), "url-tree")
-    for i in range(LEVELS):  # the branches below each node, from the root down
-        above = ["host", *(f"t{k}" for k in range(i))]
-        wide = tree.groupBy(*above, f"t{i}").agg(F.lit(1).alias("one")).groupBy(*above).agg(F.count("*").alias("branches"))
-        tree = stored(
-            tree.join(wide.where(F.col("branches") > MAX_BRANCHES), above, "left")
-            .withColumn(f"t{i}", F.when(F.col("branches").isNotNull(), "*").otherwise(F.col(f"t{i}")))
-            .drop("branches"),
-            "url-tree",
-        )
-    overall = tree.agg(F.sum("blocked").alias("b"), F.sum("judged").alias("n")).first()
+    rows, done, level = stored(paths.withColumn("template", F.array().cast("array<string>")), "paths"), [], 0
+    while not rows.isEmpty():
+        ended = F.size("segments") == level
+        done.append(rows.where(ended))
+        longer = rows.where(~ended).withColumn("segment", F.get("segments", F.lit(level)))
+        branches = stored(longer.groupBy("host", "template", "segment").agg(F.sum("pages").alias("own_pages")), "branches")
+        nodes = branches.groupBy("host", "template").agg(F.sum("own_pages").alias("node_pages"))
+        sized = stored(branches.join(nodes, ["host", "template"]), "sized-branches")  # written, so that a join can split a hot one
+        placed = stored(longer.join(sized, ["host", "template", "segment"]), "placed-paths")
+        small = F.col("node_pages") < BRANCH_PAGES
+        done.append(placed.where(small).select(*rows.columns))
+        name = F.when(F.col("own_pages") >= BRANCH_PAGES, F.col("segment")).otherwise(WILDCARD)
+        rows = placed.where(~small).withColumn("template", F.concat("template", F.array(name))).select(*rows.columns)
+        level += 1
+    return reduce(DataFrame.unionByName, done) if done else rows
+
+
+def merged_branches(leaves: DataFrame) -> DataFrame:
+    """(host, node, b, n): blocked and judged pages of each node together with the siblings that it is merged with.
+
+    Takes host, template, blocked and judged. A branch stands alone if its blocked share differs significantly from
+    that of all its siblings together, or if nothing is known about it.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level")
+    nodes = leaves.select("host", "template", "blocked", "judged", level).groupBy(
+        "host", F.expr("slice(template, 1, level)").alias("node"), F.expr("slice(template, 1, greatest(level - 1, 0))").alias("above"), "level"
+    ).agg(F.sum("blocked").alias("blocked"), F.sum("judged").alias("judged"))
+    nodes = stored(nodes, "url-nodes")
+    family = ["host", "above", "level"]
+    all_of = nodes.groupBy(*family).agg(F.sum("blocked").alias("all_blocked"), F.sum("judged").alias("all_judged"))
+    share = F.col("all_blocked") / F.greatest("all_judged", F.lit(1))
+    spread = F.sqrt(share * (1 - share) / F.greatest("judged", F.lit(1)))
+    alone = (F.col("judged") == 0) | (F.abs(F.col("blocked") / F.greatest("judged", F.lit(1)) - share) > SIGNIFICANT * spread)
+    nodes = stored(nodes.join(all_of, family).withColumn("alone", alone), "url-siblings")
+    together = nodes.where("NOT alone").groupBy(*family).agg(F.sum("blocked").alias("b"), F.sum("judged").alias("n"))
+    return nodes.join(together, family, "left").select(
+        "host", "node", F.when(F.col("alone"), F.col("blocked")).otherwise(F.col("b")).alias("b"),
+        F.when(F.col("alone"), F.col("judged")).otherwise(F.col("n")).alias("n"),
+    )
+
+
+def rejected_paths(urls: DataFrame) -> DataFrame:
+    """(host, segments, rejected) of all paths seen.
+
+    Takes host, segments and ``blocked``: 1 or 0 for a page that a rule judges, null for others.
+    """
+    paths = urls.groupBy("host", "segments").agg(
+        F.count("*").alias("pages"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"), F.count("blocked").alias("judged")
+    )
+    tree = stored(path_templates(paths), "url-templates")
+    leaves = stored(tree.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("judged").alias("judged")), "url-leaves")
+    overall = leaves.agg(F.sum("blocked").alias("b"), F.sum("judged").alias("n")).first()
     base = (overall["b"] or 0) / overall["n"] if overall["n"] else 0.0
 
-    leaf = ["host", *(f"t{i}" for i in range(LEVELS))]
-    leaves = tree.groupBy(*leaf).agg(F.sum("blocked").alias("blocked"), F.sum("judged").alias("judged"))
-    parent = Window.partitionBy(*leaf[:-1])  # at most MAX_BRANCHES + 1 rows
-    b, n = F.sum("blocked").over(parent), F.sum("judged").over(parent)
-    share = b / F.greatest(n, F.lit(1))
-    spread = F.sqrt(share * (1 - share) / F.greatest("judged", F.lit(1)))
-    apart = (F.col("judged") > 0) & (F.abs(F.col("blocked") / F.greatest("judged", F.lit(1)) - share) > SIGNIFICANT * spread)
-    leaves = leaves.select(*leaf, "blocked", "judged", F.when(apart, F.col(leaf[-1])).alias("branch"))
-    merged = Window.partitionBy(*leaf[:-1], "branch")
-    hosts = leaves.groupBy("host").agg(_rate(F.sum("blocked"), F.sum("judged"), base).alias("host_rate"))
-    judged = leaves.select(*leaf, F.sum("blocked").over(merged).alias("b"), F.sum("judged").over(merged).alias("n"))
-    judged = judged.join(hosts, "host").select(
-        *leaf, (_rate(F.col("b"), F.col("n"), F.col("host_rate")) >= REJECT_FROM).alias("rejected")
+    level = F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level")
+    way = leaves.select("host", "template", level).withColumn("node", F.expr("slice(template, 1, level)"))
+    steps = way.join(merged_branches(leaves), ["host", "node"]).groupBy("host", "template").agg(
+        F.array_sort(F.collect_list(F.struct("level", "b", "n"))).alias("steps")
     )
-    return stored(tree.join(judged, leaf).select("host", *keys, "rejected"), "url-templates")
+    rate = F.aggregate("steps", F.lit(float(base)), lambda above, step: _rate(step["b"], step["n"], above))
+    verdicts = stored(steps.select("host", "template", (rate >= REJECT_FROM).alias("rejected")), "url-verdicts")
+    return stored(tree.join(verdicts, ["host", "template"]).select("host", "segments", "rejected"), "rejected-paths")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -113,11 +146,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.withColumn("found", longest_rule(rules)).select(
-        "page_id", "host", "path", F.col("found.rule").alias("rule"), F.col("found.verdict").alias("given"), *_segments(F.col("path"))
+        "page_id", "host", "path", F.col("found.rule").alias("rule"), F.col("found.verdict").alias("given"),
+        _segments(F.col("path")).alias("segments"),
     )
-    templates = rejected_templates(urls.withColumn("blocked", (F.col("given") == "block").cast("int")))
-    keys = ["host", *(f"s{i}" for i in range(LEVELS))]
+    rejected = rejected_paths(urls.withColumn("blocked", (F.col("given") == "block").cast("int")))
     guess = F.when(F.col("rejected"), "block").otherwise("allow")
-    return urls.join(templates, keys, "left").select(
+    return urls.join(rejected, ["host", "segments"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("given", guess).alias("verdict")
     )

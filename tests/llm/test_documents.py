@@ -95,6 +95,18 @@ def test_long_lines_are_widespread_from_two_sites(spark):
     assert found == {0: rows[0][1], 1: f"own\n{short}", 2: rows[2][1], 3: rows[3][1]}
 
 
+def test_a_site_without_a_name_counts(spark):
+    rows = [(i, f"same line\nown {i}", site) for i, site in enumerate(["", "a", "b", "c", "d", None])]
+    found = line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r["lines_removed"] for r in found) == [0, 1, 1, 1, 1, 1]
+
+
+def test_mixed_documents_keep_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a", 7, "p"), (2, "b", 8, "q")], "doc_id long, text string, shard long, place string")
+    drawn = spark.createDataFrame([(1, 0, 0, 5), (1, 1, 0, 3)], "doc_id long, epoch int, shard int, place long")
+    assert list(map(tuple, mixing.shuffled(docs, drawn).collect())) == [(1, "a", 7, "p")] * 2
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]

@@ -58,6 +58,27 @@ def test_unjudged_pages_follow_their_template(spark):
     assert all((r["verdict"] == "block") == bool(r["page_id"] % 2) for r in judged)
 
 
+@pytest.mark.parametrize("others", [0, 40, 60])
+def test_unrelated_sections_do_not_change_a_verdict(spark, others):
+    rules = [url_templates.Rule("block", "h.com", "/shop/ads/1"), url_templates.Rule("allow", "h.com", "/shop/news/1")]
+    rules += [url_templates.Rule("allow", "h.com", f"/{chr(97 + i // 26)}{chr(97 + i % 26)}/1") for i in range(others)]
+    paths = [f"/shop/{'ads' if i % 2 else 'news'}/{1 + i // 2 % 2}{i}/item/page/{i}" for i in range(200)]
+    paths += [f"/{chr(97 + i // 26)}{chr(97 + i % 26)}/{1 + k % 2}{k}" for i in range(others) for k in range(30)]
+    paths += [f"/shop/{a}{b}/about" for a in "abcdefgh" for b in "xyz"]
+    rows = [(i, f"http://h.com{path}") for i, path in enumerate(paths)]
+    judged = url_templates.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()
+    assert len(judged) == len(rows) and all((r["verdict"] == "block") == r["path"].startswith("/shop/ads/") for r in judged)
+
+
+def test_templates_keep_large_branches_and_follow_paths(spark, monkeypatch):
+    monkeypatch.setattr(url_templates, "BRANCH_PAGES", 3)
+    rows = [("h", ["user", name, "posts", "*"], 1) for name in "abcd"] + [("h", ["user", "a", "likes"], 1), ("h", ["about"], 1), ("h", [], 9), ("g", ["x", "y"], 2)]
+    found = url_templates.path_templates(spark.createDataFrame(rows, "host string, segments array<string>, pages long")).collect()
+    got = {(r["host"], *r["segments"]): r["template"] for r in found}
+    assert len(found) == len(rows) and got["h", "user", "b", "posts", "*"] == ["user", "*", "posts", "*"]
+    assert (got["h", "about"], got["h",], got["g", "x", "y"], got["h", "user", "a", "likes"]) == (["*"], [], [], ["user", "*", "*"])
+
+
 def test_top_k(spark, monkeypatch):
     for name, small in (("GROUP_QUERIES", 3), ("BLOCK_QUERIES", 2), ("PART_VECTORS", 40)):
         monkeypatch.setattr(vector_search, name, small)
