@@ -18,17 +18,19 @@ from pyspark.sql import DataFrame
 from lakeshift.llm.labelled import sample
 from lakeshift.llm.wordhash import LOWER, SPACE, Piece, pieces, slices, windows
 
-GRAMS = (3, 4, 5)
-BUCKET_BITS = 17
+# Long n-grams tell the beginnings of words apart, which languages with long words need.
+GRAMS = (3, 4, 5, 6, 7, 8)
+BUCKET_BITS = 18
 DIMENSIONS = 8
-WINDOW_WORDS = 8
-MIN_WORDS = 6
+WINDOW_WORDS = 3
+MIN_WORDS = 2
 SAMPLE_PER_CLASS = 3000
 SAMPLE_BYTES = 20_000
 EPOCHS = 8
 MIN_STEPS = 240
 BATCH_DOCS = 128
 RATE = 2.0
+TOXIC_WEIGHT = 4.0
 
 
 def gram_buckets(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -120,7 +122,9 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 3) -> ToxicityModel:
                 errors = 1 / (1 + np.exp(-np.clip(values + bias[1] - bias[0], -30, 30))) - toxic
                 best = np.full(len(batch), -np.inf)
                 np.maximum.at(best, rows, values)
-                errors[toxic & (values < best[rows])] = 0  # only the worst window is known to be toxic
+                # Some window of a toxic text is toxic; the worse one looks, the more of the lesson it takes.
+                heat = np.exp(values - best[rows])
+                errors *= np.where(toxic, TOXIC_WEIGHT * heat / np.bincount(rows, heat, len(batch))[rows], 1)
                 shift += errors.sum()
                 change += grams.spread(errors)
             steps = np.outer(change, turn), np.outer(table.T @ change, [-1, 1]), np.array([-shift, shift])

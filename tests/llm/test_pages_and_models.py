@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.llm import quality, toxicity, url_templates, vector_search, web_archive
+from lakeshift.llm.labelled import held_out
 from lakeshift.storage import new_run_folder
 
 
@@ -117,3 +119,17 @@ def test_quality_sees_spoilt_passages():
     scores = model.scores(pa.array([*good[150:], *bad[150:], "", None], pa.string()))
     assert (scores[:50] >= 0.5).mean() > 0.95 and (scores[50:100] < 0.5).mean() > 0.95 and np.isfinite(scores).all()
     assert len(quality.fit([], np.array([])).scores(pa.array(["x"]))) == 1
+
+
+def test_toxicity_learns_from_given_labels_only(spark):
+    rng = random.Random(9)
+    texts = [t + (f" zorgle{rng.choice('abcdefgh')}" if i % 3 == 0 else "") for i, t in enumerate(_sentences(rng, 300))]  # a made-up insult
+    docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)] + [(901, None)], "doc_id long, toxic int")
+    out = held_out(2, 4)
+    scores = {r["doc_id"]: r for r in toxicity.score(docs, toxicity.fit_on(docs, labels.where(~out))).withColumn("out", out).collect()}
+    assert len(scores) == 302 and all(r["out"] == (zlib.crc32(str(i).encode()) % 4 == 2) for i, r in scores.items())
+    right = [(r["score"] >= 0.3) == (i % 3 == 0) for i, r in scores.items() if i < 300 and r["out"]]
+    assert len(right) > 50 and np.mean(right) > 0.9
+    unlearnt = toxicity.fit_on(docs, labels.limit(0))
+    assert toxicity.score(docs, unlearnt).where("score BETWEEN 0 AND 1").count() == 302 and toxicity.score(docs.limit(0), unlearnt).count() == 0
