@@ -1,9 +1,8 @@
 """Path-based tables.
 
-Tables are folders of Parquet files, optionally partitioned Hive-style. A
-job never overwrites a path that its own plan reads: a change is computed,
-written to a staging folder, and only then copied over the touched partitions
-of the target (see ``operators.changes``).
+Tables are folders of Parquet files, optionally partitioned Hive-style.
+Changes to a maintained table replace only the partitions they touch (see
+``operators.changes``).
 """
 
 from __future__ import annotations
