@@ -26,6 +26,8 @@ WINDOW_WORDS = 3
 MIN_WORDS = 2
 SAMPLE_PER_CLASS = 3000
 SAMPLE_BYTES = 20_000
+# Texts scored at a time; the arrays of their n-grams take some hundred times as much memory.
+SCORED_BYTES = 1 << 18
 EPOCHS = 8
 MIN_STEPS = 240
 BATCH_DOCS = 128
@@ -42,7 +44,7 @@ def gram_buckets(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         total = total[: len(low) - n + 1] * np.uint32(0x01000193) + low[n - 1 :]
         if n in GRAMS and len(total):
             inner = gap[n - 1 : n - 1 + len(total)] == gap[1 : 1 + len(total)]
-            places = np.flatnonzero(inner)
+            places = np.flatnonzero(inner).astype(np.int32)
             yield places, ((total[places] ^ (total[places] >> np.uint32(15))) * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
 
 
@@ -61,7 +63,7 @@ class Grams:
         length = piece.ends - piece.starts + 2  # with the white space at both ends
         hashes = piece.hashes()
         again = np.append(False, (np.diff(hashes) == 0) & (np.diff(piece.rows) == 0))[: len(hashes)]
-        share = np.where(again, 0, 1 / sum(np.maximum(length - n + 1, 0) for n in GRAMS))
+        share = np.where(again, 0, 1 / sum(np.maximum(length - n + 1, 0) for n in GRAMS)).astype(np.float32)
         word = np.zeros(len(piece.data) + 1, np.int32)
         word[piece.starts - 1] = 1
         word = np.cumsum(word) - 1
@@ -147,7 +149,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) of every whole text; null and empty texts are scored by the bias."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in slices(batch, "text")):
+        for part in (p for batch in batches for p in slices(batch, "text", SCORED_BYTES)):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.scores(part.column("text")))], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
