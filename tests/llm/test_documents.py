@@ -70,8 +70,23 @@ def test_near_duplicates(docs, texts, percent):
 
 def test_large_clusters_are_joined_across_tiles(docs, monkeypatch):
     whole = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
-    monkeypatch.setattr(near_dedup, "TILE_DOCS", 3)
-    assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()} == whole
+    for limit, value in (("TILE_DOCS", 3), ("TILE_SHINGLES", 400)):
+        with monkeypatch.context() as patch:
+            patch.setattr(near_dedup, limit, value)
+            assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()} == whole
+
+
+def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_DOCS", 20)
+    frame = " ".join(f"menu{i}" for i in range(120))
+    pages = [(i, " ".join([frame, *(f"own{i}x{k}" for k in range(110))])) for i in range(200)]
+    pages += [(i + 1000, text + " more") for i, text in pages[:5]]
+    pages = stored(spark.createDataFrame(pages, "doc_id long, text string"), "template-pages")
+    sketches = stored(pages.mapInArrow(near_dedup._sketch(near_dedup.COORDINATES), near_dedup.SIGNATURE), "template-sketches")
+    assert near_dedup._clusters(sketches, near_dedup.least_matches(80)).count() > 50
+    clusters = near_dedup.candidate_clusters(pages, sketches, 80)
+    assert {r["doc_id"] for r in clusters.collect()} == {*range(5), *range(1000, 1005)}
+    assert near_dedup.near_duplicates(pages).where("NOT kept").count() == 5
 
 
 def test_widespread_lines_stay_once(spark):
