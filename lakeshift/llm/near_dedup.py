@@ -33,7 +33,7 @@ FINE_COORDINATES = 192
 MISS = 1e-6
 PERCENT = 80
 TILE_DOCS = 1000
-TILE_SHINGLES = 4_000_000
+TILE_SHINGLES = 2_000_000
 # Documents of a large cluster, on average, that all of its tiles are compared with.
 PIVOTS = 32
 SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, pairs array<long>"
@@ -131,11 +131,14 @@ def spanning_links(sets: list[np.ndarray], pairs: np.ndarray, percent: int) -> l
     lengths = np.bincount(codes.ravel())
     ends = np.cumsum(lengths)
     holders = np.argsort(codes.ravel(), kind="stable") // width
-    sizes, free, links = np.array([len(s) for s in sets]), np.ones(count, bool), []
+    sizes, free, links = [len(s) for s in sets], np.ones(count, bool), []
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    members = np.split(shingle, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(shingle), bool)
     for start in range(count):
         reached = [start] if free[start] else []
         free[start] = False
-        while reached:
+        while reached and free.any():
             one = reached.pop()
             own = codes[one][np.argsort(lengths[codes[one]], kind="stable")]
             own = own[lengths[own] > 1]
@@ -145,13 +148,14 @@ def spanning_links(sets: list[np.ndarray], pairs: np.ndarray, percent: int) -> l
             for code in own[: len(own) - matches + 1]:
                 posted[holders[ends[code] - lengths[code] : ends[code]]] = True
             near = np.flatnonzero(posted & free)
+            marked[members[one]] = True
             for other in near[(codes[near] == codes[one]).sum(axis=1) >= matches].tolist():
-                both = sizes[one] + sizes[other]
-                shared = both - len(np.union1d(sets[one], sets[other]))
-                if 100 * shared >= percent * (both - shared):
+                shared = int(np.count_nonzero(marked[members[other]]))
+                if 100 * shared >= percent * (sizes[one] + sizes[other] - shared):
                     links.append((one, other))
                     reached.append(other)
                     free[other] = False
+            marked[members[one]] = False
     return links
 
 
