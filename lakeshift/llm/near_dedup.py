@@ -160,11 +160,14 @@ def spanning_links(sets: list[np.ndarray], pairs: np.ndarray, percent: int) -> l
 
 
 def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links of each unit; rows of a unit come one after another."""
+    """Each unit's linked documents, tied to the smallest one that links reach; rows come in order of unit and doc_id."""
 
     def links(ids: list, sets: list, pairs: list) -> pa.RecordBatch:
         found = spanning_links(sets, np.array(pairs), percent) if len(ids) > 1 else []
-        columns = [pa.array([ids[link[side]] for link in found], pa.int64()) for side in (0, 1)]
+        heads = list(ids)
+        for one, other in found:
+            heads[other] = heads[one]
+        columns = [pa.array([column[other] for _, other in found], pa.int64()) for column in (heads, ids)]
         return pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,10 +189,10 @@ def _confirm(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _links(texts: DataFrame, units: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) within each unit; ``units`` has doc_id and the columns that name a unit."""
+    """Confirmed groups within each unit as edges (a, b); ``units`` has doc_id and the columns that name a unit."""
     names = [c for c in units.columns if c != "doc_id"]
     members = texts.join(units, "doc_id").select(F.concat_ws(":", *names).alias("unit"), "doc_id", "text")
-    return members.repartition("unit").sortWithinPartitions("unit").mapInArrow(_confirm(percent), "a long, b long")
+    return members.repartition("unit").sortWithinPartitions("unit", "doc_id").mapInArrow(_confirm(percent), "a long, b long")
 
 
 def _tiles(rows: DataFrame, name: str) -> DataFrame:

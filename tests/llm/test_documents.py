@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 
 from lakeshift.llm import exact_dedup, line_dedup, mixing, near_dedup, packing
+from lakeshift.llm.components import connected
 from lakeshift.llm.tables import stored
 from lakeshift.llm.wordtokens import word_tokens
 
@@ -222,3 +223,16 @@ def test_empty_tables(docs):
         mixing.draw_mix(mixing.measured(none))[0], packing.pack(packing.token_pieces(none, path)),
     ):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("split", [1, 7])
+def test_components_of_chains_stars_and_loops(spark, split):
+    """Paths that cross many tasks end at the smallest node of their component."""
+    rng = np.random.default_rng(split)
+    chain = rng.permutation(np.arange(100, 400))
+    edges = [*zip(chain, chain[1:]), *((7, k) for k in range(500, 700)), (3, 3), (9, 8), (8, 9), (9, 8)]
+    order = rng.permutation(len(edges))
+    table = spark.createDataFrame([tuple(int(n) for n in edges[i]) for i in order], "a long, b long").repartition(split)
+    found = {row.node: row.root for row in connected(table).collect()}
+    assert found == {**{k: 100 for k in range(100, 400)}, 7: 7, **{k: 7 for k in range(500, 700)}, 8: 8, 9: 8}
+    assert connected(table.where("a < 0")).count() == 0
