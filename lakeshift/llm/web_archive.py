@@ -198,12 +198,15 @@ def merge_index(runs: DataFrame) -> DataFrame:
             return
         table = pa.Table.from_batches(found).combine_chunks()
         keys = zip(*(table.column(c).to_pylist() for c in ("url_key", "captured_at", "page_id")), range(table.num_rows))
-        parts: dict[str, list] = {}
+        # The shuffle hands runs over whole or in pieces, each still in its local order.
+        parts: list[list] = []
+        last = None
         for archive, key in zip(table.column("archive").to_pylist(), keys):
-            parts.setdefault(archive, []).append(key)
-        for part in parts.values():
-            part.sort()  # the shuffle may hand over the pieces of a run in another order
-        order = [key[3] for key in LoserTree(list(parts.values()))]
+            if last is None or archive != last[0] or key < last[1]:
+                parts.append([])
+            parts[-1].append(key)
+            last = archive, key
+        order = [key[3] for key in LoserTree(parts)]
         number = TaskContext.get().partitionId()
         merged = table.take(pa.array(order, pa.int64()))
         merged = merged.append_column("index_range", pa.array([number] * len(order), pa.int32()))
