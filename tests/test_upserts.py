@@ -65,3 +65,30 @@ def test_nothing_is_in_an_empty_list(spark):
     rows = spark.createDataFrame([(1,), (None,)], "id long")
     condition, marked = not_in(rows, "id", rows.limit(0), "id")
     assert marked.filter(condition).count() == 2
+
+
+def test_many_races_share_a_partition(spark):
+    path = new_run_folder(spark, "races")
+    rows = spark.range(3000).select(F.col("id").alias("result_id"), F.col("id").alias("race_id"), F.lit(1.0).alias("points"))
+    assert sorted(racing.upsert_races(spark, rows, path, racing.RESULTS_KEYS)) == [(0,), (1,), (2,)]
+    change = rows.where("race_id = 1500").withColumn("points", F.lit(2.0))
+    assert racing.upsert_races(spark, change, path, racing.RESULTS_KEYS) == [(1,)]
+    found = racing.read_layer(spark, path)
+    assert found.columns == rows.columns and found.count() == 3000 and len(found.inputFiles()) < 30
+    assert [r["race_id"] for r in found.where("points = 2").collect()] == [1500]
+
+
+def test_replacing_a_race_keeps_its_neighbours_and_repeated_rows(spark):
+    path, columns = new_run_folder(spark, "replace"), "race_id long, points int"
+    for rows in ([(1, 5), (1, 6), (2, 7)], [(1, 8), (1, 8)]):
+        racing.upsert_races(spark, spark.createDataFrame(rows, columns), path, ["race_id"], change="replace")
+    assert sorted(map(tuple, racing.read_layer(spark, path).collect())) == [(1, 8), (1, 8), (2, 7)]
+
+
+def test_a_pit_stop_sent_twice_keeps_its_fullest_row(spark):
+    layers, landing = Layers.fresh(spark, "stops"), new_run_folder(spark, "landing")
+    stop = '{"raceId": 7, "driverId": 5, "stop": "1", "lap": 14'
+    spark.createDataFrame([(f'[{stop}}}, {stop}, "milliseconds": 21794}}]',)], "value string").write.text(landing)
+    racing.ingest_fact(spark, landing, layers, "pit_stops", "2025-03-02")
+    found = racing.read_layer(spark, layers.path("processed", "pit_stops"))
+    assert [(r["race_id"], r["milliseconds"]) for r in found.collect()] == [(7, 21794)]
