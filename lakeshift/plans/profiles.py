@@ -50,6 +50,8 @@ LAKE_COLUMNS = [
     "visitorId", "productId", "itemsPurchasedLast12Months", "preferredProductId", "userId", "isTopProduct",
     "isPreferredProduct",
 ]
+# Merged rows repeat so much that a file holds about one row a byte. A task reads whole files, so their rows are bounded.
+ROWS_PER_FILE = 1_000_000
 
 
 class NoPurchaseFilesError(FileNotFoundError):
@@ -188,8 +190,9 @@ def load_profiles(
         raise NoPurchaseFilesError("no purchase documents found")
     merged = merged_profiles(purchases, preferences, stage_dir)
     lake = profile_rows(merged, "visitorId", F.col("preferredProductId").alias("preferredProducts"))
-    lake.write.mode("overwrite").parquet(lake_path)
-    spark.read.parquet(lake_path).select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(warehouse_path)
+    lake.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(lake_path)
+    stored = spark.read.parquet(lake_path).select(*PROFILE_COLUMNS)
+    stored.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(warehouse_path)
     return spark.read.parquet(warehouse_path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshift.plans import profiles as p
 from lakeshift.plans import profiles_jobs as jobs
@@ -60,3 +61,10 @@ def test_profile_fan_out(spark):
     # the null visitor never matches; the null-user cart survives on its own
     others = sorted(((r.UserId, r.ProductId, r.IsTopProduct) for r in rows if r.UserId != 1), key=str)
     assert others == [(None, 3, False), (None, 9, True)]
+
+
+def test_a_file_of_merged_profiles_holds_few_rows(spark, source_dir, monkeypatch):
+    monkeypatch.setattr(p, "ROWS_PER_FILE", 1000)
+    merged = jobs.profile_merge(spark, source_dir)
+    per_file = merged.groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
+    assert per_file[0] > 1000 and per_file[1] <= 1000
