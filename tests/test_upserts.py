@@ -42,6 +42,23 @@ def test_loading_an_old_drop_again_keeps_later_corrections(spark):
     assert load("2025-03-02") == final
 
 
+def test_a_drop_leaves_the_files_of_other_drops_alone(spark):
+    layers, columns = Layers.fresh(spark, "drops"), "result_id long, race_id long, points float, file_date string"
+    path = layers.path("processed", "results")
+
+    def load(date, rows):
+        racing.upsert_drop(spark, spark.createDataFrame([(*r, date) for r in rows], columns), layers, "processed", "results")
+        return set(spark.read.parquet(path).inputFiles())
+
+    first = load("2025-03-02", [(1, 7, 10.0), (2, 7, 8.0), (3, 20_000, 6.0)])
+    assert first < load("2025-03-09", [(1, 7, 25.0), (4, 7, 1.0)])
+    found = racing.read_layer(spark, path)
+    assert found.columns == ["result_id", "race_id", "points", "file_date"]
+    assert sorted((r["result_id"], r["points"]) for r in found.collect()) == [(1, 25.0), (2, 8.0), (3, 6.0), (4, 1.0)]
+    assert [r["result_id"] for r in racing.drop_results(spark, layers, "2025-03-09").orderBy("result_id").collect()] == [1, 4]
+    assert [r["result_id"] for r in racing.drop_results(spark, layers, "2025-03-02").orderBy("result_id").collect()] == [2, 3]
+
+
 def test_stream_applies_each_date_of_a_batch_once(spark, monkeypatch):
     applied = []
     monkeypatch.setattr(racing, "upsert_results_drop", lambda *args, **_: applied.append(args[3]))
