@@ -210,16 +210,24 @@ def top_products_per_user(profiles: DataFrame, n: int = 5) -> DataFrame:
     Rows are numbered first (items descending, nulls last, then product id),
     and the flags are tested after, so a user may keep fewer than ``n`` rows.
     Null users form one group.
+
+    The merge repeats a purchase for every preferred product of its user. Equal rows are counted before they are
+    sorted, so that a task sorts each of them once.
     """
+    copies = profiles.groupBy(*PROFILE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     order = [
         F.col("ItemsPurchasedLast12Months").desc_nulls_last(),
         F.col("ProductId").asc(),
         F.col("IsTopProduct").desc(),
         F.col("IsPreferredProduct").desc(),
     ]
-    top = top_n_per_group(profiles, ["UserId"], order, n)
+    top = top_n_per_group(copies, ["UserId"], order, n)
+    numbered = F.sum("_copies").over(Window.partitionBy("UserId").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    taken = F.least(F.col("_copies"), F.lit(n) - F.col("_last") + F.col("_copies")).cast("int")
     return (
-        top.filter(F.col("IsTopProduct") & F.col("IsPreferredProduct"))
+        top.withColumn("_last", numbered)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), taken)))
+        .filter(F.col("IsTopProduct") & F.col("IsPreferredProduct"))
         .select("UserId", "ProductId", "ItemsPurchasedLast12Months")
         .orderBy("UserId")
     )

@@ -68,3 +68,11 @@ def test_a_file_of_merged_profiles_holds_few_rows(spark, source_dir, monkeypatch
     merged = jobs.profile_merge(spark, source_dir)
     per_file = merged.groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
     assert per_file[0] > 1000 and per_file[1] <= 1000
+
+
+def test_equal_rows_are_numbered_one_by_one_but_sorted_once(spark):
+    rows = [(1, 7, 9, True, True)] * 3 + [(1, 8, 5, True, False)] + [(1, 9, 4, True, True)] * 4 + [(None, 7, None, True, True)] * 6
+    profiles = spark.createDataFrame(rows, "UserId int, ProductId int, ItemsPurchasedLast12Months int, IsTopProduct boolean, IsPreferredProduct boolean")
+    top = p.top_products_per_user(profiles)
+    assert sorted(map(tuple, top.collect()), key=str) == sorted([(1, 7, 9)] * 3 + [(1, 9, 4)] + [(None, 7, None)] * 5, key=str)
+    assert "Aggregate" in top._jdf.queryExecution().optimizedPlan().toString()
