@@ -14,7 +14,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshift.plans import racing
@@ -24,16 +23,15 @@ from lakeshift.storage import Layers
 def apply_batch(
     spark: SparkSession, batch: DataFrame, landing: str, layers: Layers, clock: datetime | None = None
 ) -> None:
-    """Upsert every drop present in one micro-batch, oldest first.
+    """Upsert every drop present in one micro-batch, all at once.
 
     Each drop is read whole from its landing folder, so a drop whose files
     straddle two micro-batches is still deduplicated as one drop (and simply
     applied again, with the same result, by the later batch).
     """
-    dates = [row[0] for row in batch.select("file_date").distinct().collect()]
-    for d in sorted(d for d in dates if d is not None):
-        drop = spark.read.schema(racing.RESULTS_SCHEMA).parquet(landing).filter(F.col("file_date") == d)
-        racing.upsert_results_drop(spark, drop, layers, d, clock=clock)
+    dates = sorted(row[0] for row in batch.select("file_date").distinct().collect() if row[0] is not None)
+    landed = spark.read.schema(racing.RESULTS_SCHEMA).parquet(landing)
+    racing.upsert_results_drop(spark, landed, layers, dates, clock=clock)
 
 
 def start(

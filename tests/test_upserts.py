@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.operators import snapshots
-from lakeshift.operators.changes import not_in, upsert_into
+from lakeshift.operators.changes import DuplicateKeyError, fold_changes, not_in, upsert_into
 from lakeshift.plans import racing
 from lakeshift.storage import Layers, new_run_folder, try_read
 from lakeshift.streaming import results_stream
@@ -66,7 +67,7 @@ def test_stream_applies_each_date_of_a_batch_once(spark, monkeypatch):
     rows = spark.range(60).select(F.col("id").alias("resultId"), F.concat(F.lit("d"), F.col("id") % 30).alias("file_date"))
     rows.repartition(4).write.partitionBy("file_date").parquet(landing)
     results_stream.apply_batch(spark, rows, landing, Layers.fresh(spark, "stream"))
-    assert applied == sorted(f"d{i}" for i in range(30))
+    assert applied == [sorted(f"d{i}" for i in range(30))]
 
 
 def test_a_version_without_rows_is_listed(spark):
@@ -109,3 +110,50 @@ def test_a_pit_stop_sent_twice_keeps_its_fullest_row(spark):
     racing.ingest_fact(spark, landing, layers, "pit_stops", "2025-03-02")
     found = racing.read_layer(spark, layers.path("processed", "pit_stops"))
     assert [(r["race_id"], r["milliseconds"]) for r in found.collect()] == [(7, 21794)]
+
+
+def test_all_drops_at_once_equal_one_drop_after_the_other(spark, monkeypatch):
+    source = new_run_folder(spark, "raw")
+
+    def land(name, schema, rows):
+        empty = {f.name: None for f in spark.createDataFrame([], schema).schema}
+        spark.createDataFrame([tuple((empty | r).values()) for r in rows], schema).write.parquet(f"{source}/{name}.parquet")
+
+    land("circuits", racing.CIRCUITS_SCHEMA, [{"circuitId": 1}])
+    land("races", racing.RACES_SCHEMA, [{"raceId": i, "year": 2018 + i, "circuitId": 1} for i in (1, 2)])
+    land("constructors", racing.CONSTRUCTORS_SCHEMA, [{"constructorId": i, "name": f"team {i}"} for i in (1, 2)])
+    land("drivers", racing.DRIVERS_SCHEMA, [{"driverId": i, "name": ("driver", str(i))} for i in range(1, 5)])
+    names = ["file_date", "resultId", "raceId", "driverId", "constructorId", "position", "points"]
+    results = [
+        ("2025-03-02", 1, 1, 1, 1, 1, 25.0), ("2025-03-02", 2, 1, 2, 2, 2, 18.0), ("2025-03-02", 3, 2, 1, 1, 3, 15.0), ("2025-03-02", 6, 1, 4, 1, 9, 2.0),
+        ("2025-03-09", 1, 1, 1, 2, 12, 0.0), ("2025-03-09", 2, 1, 3, 2, 1, 25.0), ("2025-03-09", 4, 2, 2, 2, 1, 25.0), ("2025-03-09", 5, 2, 2, 2, 7, 6.0),
+        ("2025-03-16", 1, 1, 1, 2, 4, 12.0), ("2025-03-16", 4, 2, 2, 2, 2, 18.0),
+    ]
+    land("results", racing.RESULTS_SCHEMA, [dict(zip(names, r)) for r in results])
+
+    upserts, upsert = [], racing.upsert_into
+    monkeypatch.setattr(racing, "upsert_into", lambda *args, **options: upserts.append(args[2]) or upsert(*args, **options))
+    clock, together, apart = datetime(2025, 4, 1), Layers.fresh(spark, "together"), Layers.fresh(spark, "apart")
+    racing.run_drops(spark, source, together, clock=clock)
+    assert len(upserts) == len(set(upserts)) == 1 + len(racing.PRESENTATION_STEPS)
+    for date in racing.drop_dates(spark, source):
+        racing.run_drops(spark, source, apart, clock=clock, dates=[date])
+    for layer, table in [("processed", "results"), *(("presentation", t) for t in racing.PRESENTATION_STEPS)]:
+        a, b = (racing.read_layer(spark, layers.path(layer, table)) for layers in (together, apart))
+        found = sorted(map(str, a.collect()))
+        assert found and found == sorted(map(str, b.select(*a.columns).collect())), table
+
+
+def test_a_key_that_repeats_in_one_drop_is_no_series_of_changes(spark):
+    rows = spark.createDataFrame([(1, "a", "2025-03-02"), (1, "b", "2025-03-02")], "id long, v string, file_date string")
+    with pytest.raises(DuplicateKeyError):
+        fold_changes(rows, ["id"], "file_date", ["v"], "again")
+
+
+def test_all_drops_of_a_feed_are_ingested_at_once(spark):
+    layers, landing = Layers.fresh(spark, "laps"), new_run_folder(spark, "landing")
+    laps = [("7,5,1,2,1:30.0,90000", "2025-03-02"), ("7,5,2,2,1:31.0,91000", "2025-03-02"), ("7,5,1,1,1:29.0,89000", "2025-03-09")]
+    spark.createDataFrame(laps, "value string, file_date string").write.partitionBy("file_date").text(landing)
+    racing.ingest_fact(spark, landing, layers, "lap_times")
+    found = racing.read_layer(spark, layers.path("processed", "lap_times"))
+    assert sorted((r["lap"], r["milliseconds"], r["file_date"]) for r in found.collect()) == [(1, 89000, "2025-03-09"), (2, 91000, "2025-03-02")]
